@@ -30,7 +30,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+# Reading maps unquoted empty fields to a control character that text never holds, which
+# then reads as null, while a quoted "" stays the empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": "", "multiLine": "true",
+                    "mode": "FAILFAST"}
 
 
 def report_path(root: str, report: str, as_of: str | dt.date) -> str:
