@@ -1,9 +1,10 @@
 """Strict parsing of the date text in a stock export.
 
 Exports carry dates as text in several layouts. Each accepted layout is an anchored regular
-expression; its fields are assembled with ``try_make_timestamp_ntz``, so impossible calendar
-dates (30 February, hour 24) parse to null instead of rolling over, and no session time zone
-takes part. Everything stays a JVM-side column expression.
+expression; a value matching one is split once on its separators and its fields assembled with
+one ``try_make_timestamp_ntz``, so impossible calendar dates (30 February, hour 24) parse to null
+instead of rolling over, and no session time zone takes part. Everything stays a JVM-side
+column expression.
 """
 
 from __future__ import annotations
@@ -15,45 +16,72 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec")
 
-# The accepted layouts: a label, an anchored pattern, and which capture group holds the year,
-# month, day, hour, minute and second (0 when the layout has no such part). Slashes are read
-# month first.
+# Characters separating the fields of every accepted layout.
+SEPARATORS = r"[-/ T:]"
+
+# The accepted layouts: a label, an anchored pattern, and the position (1-based, after splitting
+# on SEPARATORS) of the year, month, day, hour, minute and second; 0 marks a part the layout
+# lacks, which is then midnight. Slashes are read month first.
 DATE_FORMS = (
-    ("yyyy-MM-dd", r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    ("yyyy-MM-dd HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, 0, 0, 0)),
-    ("M/d/yyyy H:mm", r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", (3, 1, 2, 4, 5, 0)),
-    ("dd-MMM-yyyy", r"^(\d{2})-([A-Za-z]{3})-(\d{4})$", (3, 2, 1, 0, 0, 0)),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$", (1, 2, 3, 0, 0, 0)),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", (1, 2, 3, 4, 5, 6)),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", (1, 2, 3, 4, 5, 6)),
+    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", (3, 1, 2, 0, 0, 0)),
+    ("M/d/yyyy H:mm", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", (3, 1, 2, 4, 5, 0)),
+    ("dd-MMM-yyyy", r"^\d{2}-[A-Za-z]{3}-\d{4}$", (3, 2, 1, 0, 0, 0)),
 )
 
 
-def _field(text: Column, pattern: str, group: int) -> Column:
-    if group == 0:
-        return F.lit(0)
-    return F.regexp_extract(text, pattern, group).cast("int")
+def _layout(text: Column) -> Column:
+    """1-based index of the first accepted layout the text matches, else null."""
+    index = None
+    for number, (_, pattern, _) in enumerate(DATE_FORMS, start=1):
+        index = (F.when(text.rlike(pattern), F.lit(number)) if index is None
+                 else index.when(text.rlike(pattern), F.lit(number)))
+    return index
 
 
-def _month_from_name(text: Column, pattern: str, group: int) -> Column:
-    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.array_position(names, F.lower(F.regexp_extract(text, pattern, group))).cast("int")
+def _position(layout: Column, slot: int) -> Column:
+    """Where the layout keeps a field, as a CASE over layouts; null when it has none."""
+    position = None
+    for number, (_, _, positions) in enumerate(DATE_FORMS, start=1):
+        if positions[slot]:
+            position = (F.when(layout == number, F.lit(positions[slot])) if position is None
+                        else position.when(layout == number, F.lit(positions[slot])))
+    return position
 
 
-def _parse_form(text: Column, pattern: str, groups: tuple[int, ...]) -> Column:
-    year, month, day, hour, minute, second = groups
-    month_col = (_month_from_name(text, pattern, month) if "A-Za-z" in pattern
-                 else _field(text, pattern, month))
-    sec = _field(text, pattern, second)
-    stamp = F.try_make_timestamp_ntz(
-        _field(text, pattern, year), month_col, _field(text, pattern, day),
-        _field(text, pattern, hour), _field(text, pattern, minute), sec)
-    # make_timestamp treats second 60 as the next minute; a written :60 is not a real time.
-    return F.when(text.rlike(pattern) & (sec < 60), stamp)
+def _field(parts: Column, layout: Column, slot: int) -> Column:
+    position = _position(layout, slot)
+    value = F.element_at(parts, F.coalesce(position, F.lit(1))).cast("int")
+    return F.when(position.isNotNull(), value).otherwise(F.lit(0))
 
 
 def parse_date_text(text: Column) -> Column:
-    """The timestamp a date text names, or null when it is null or in no accepted layout."""
-    return F.coalesce(*[_parse_form(text, pattern, groups) for _, pattern, groups in DATE_FORMS])
+    """The timestamp a date text names, or null when it is null or in no accepted layout.
+
+    The layout is decided once, the text is split once on its separators, and one
+    ``try_make_timestamp_ntz`` builds the value from the fields at the layout's positions.
+    """
+    layout = _layout(text)
+    parts = F.split(text, SEPARATORS)
+    named = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    named_layouts = [i for i, form in enumerate(DATE_FORMS, start=1) if "A-Za-z" in form[1]]
+    month_position = F.coalesce(_position(layout, 1), F.lit(1))
+    month = F.when(layout.isin(*named_layouts),
+                   F.array_position(named, F.lower(F.element_at(parts, month_position)))
+                   .cast("int")).otherwise(_field(parts, layout, 1))
+    second = _field(parts, layout, 5)
+    stamp = F.try_make_timestamp_ntz(_field(parts, layout, 0), month, _field(parts, layout, 2),
+                                     _field(parts, layout, 3), _field(parts, layout, 4), second)
+    # make_timestamp treats second 60 as the next minute; a written :60 is not a real time.
+    return F.when(layout.isNotNull() & (second < 60), stamp)
+
+
+def date_text_error(text: Column, parsed: Column, column_name: str) -> Column:
+    """``parsed``, or a job failure naming the text when non-null text did not parse."""
+    message = F.concat(F.lit(f"unrecognised date text in {column_name}: '"), text, F.lit("'"))
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
 def is_valid_date_text(text: Column) -> Column:
@@ -72,5 +100,4 @@ def parse_timestamp(text: Column, column_name: str, on_error: str = "raise") ->
         return parsed
     if on_error != "raise":
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
-    message = F.concat(F.lit(f"unrecognised date text in {column_name}: '"), text, F.lit("'"))
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return date_text_error(text, parsed, column_name)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +37,17 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     checkpoint_root(df.sparkSession)
     by = list(by)
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
-    indexed = (df.orderBy(*keys)
-               .select("*", F.spark_partition_id().alias("_part"),
-                       F.monotonically_increasing_id().alias("_row"))
-               .checkpoint(eager=True))
+    # The input is cached for the range sort's sampling pass and the sort itself, and the
+    # sorted rows for the checkpoint's count and write; both caches are released once the
+    # checkpoint files exist, so every upstream step runs once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sorted_rows = (source.orderBy(*keys)
+                   .select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_row"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+    indexed = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
+    source.unpersist()
     # One row per (partition, group) that occurs: at most partitions + groups rows.
     spans = indexed.groupBy("_part", *by).agg(F.min("_row").alias("_first"),
                                               F.count(F.lit(1)).alias("_rows"))

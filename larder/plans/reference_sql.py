@@ -374,6 +374,12 @@ UNION ALL SELECT 'missing_inventory', NULL, count(*) FROM missing
 UNION ALL SELECT 'stock_count', NULL, count(*) FROM stock_count
 UNION ALL SELECT 'low_stock', NULL, count(*) FROM stock_count WHERE order_now""")
 
-AUDIT_RERUN_SAME_DAY_SQL = AUDIT_RUN_SQL
 
 REPORT_CSV_ROUND_TRIP_SQL = GROUP_DETAIL_SQL
+
+GROUP_SHEET_HEADER_CHECK_SQL = """
+WITH headers AS (SELECT column_name AS header FROM (DESCRIBE group_sheet))
+SELECT header, 'blank' AS problem FROM headers WHERE trim(header) = ''
+UNION ALL
+SELECT header, 'case_clash' FROM headers
+WHERE lower(header) IN (SELECT lower(header) FROM headers GROUP BY 1 HAVING count(*) > 1)"""

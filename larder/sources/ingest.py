@@ -19,8 +19,8 @@ from larder.functions import (
     is_member_cell,
     material_key,
     nan_to_null,
-    parse_timestamp,
 )
+from larder.functions.dates import date_text_error, parse_date_text
 
 # Export headers and the names the audit gives them, in the units table's column order.
 # Headers match without regard to case; matname becomes the lower-cased material key.
@@ -76,21 +76,33 @@ def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "rais
         raise ValueError(f"stock export lacks required columns: {', '.join(missing)}")
     df = drop_blank_rows(raw) if drop_blank else raw
     standard = {h for h, _ in EXPORT_COLUMNS}
-    selected = []
+    selected, texts = [], []
     for header, name in EXPORT_COLUMNS:
         source = lookup.get(header)
         cell = F.col(f"`{source}`") if source else F.lit(None).cast("string")
         if header == "matname":
             cell = material_key(cell.cast("string"))
         elif header in DATE_COLUMNS:
-            cell = parse_timestamp(cell.cast("string"), header, on_error)
+            texts.append(cell.cast("string").alias(f"_{header}_text"))
+            cell = parse_date_text(cell.cast("string"))
         elif header == "breakcase":
             cell = acceptance_flag(cell.cast("string"))
         else:
             cell = cell.cast("string")
         selected.append(cell.alias(name))
     extras = [F.col(f"`{c}`") for c in raw.columns if c.lower() not in standard]
-    out = df.select(*selected, *extras)
+    parsed = df.select(*selected, *extras, *texts)
+    # Checked in a second projection over the parsed columns, so each date is parsed once.
+    checked = []
+    for field in parsed.columns[:len(selected) + len(extras)]:
+        header = next((h for h, n in DATE_COLUMNS.items() if n == field), None)
+        column = F.col(f"`{field}`")
+        if header is not None and on_error == "raise":
+            column = date_text_error(F.col(f"_{header}_text"), column, header)
+        elif header is None and on_error not in ("raise", "null"):
+            raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
+        checked.append(column.alias(field))
+    out = parsed.select(*checked)
     return out.withColumn("expired", expired_flag(F.col("expires_at"), as_of))
 
 

@@ -43,7 +43,7 @@ def _changelog_sink(sink: str, prepare: Callable[[DataFrame], DataFrame] | None
 
 
 def _run(query: DataFrame, checkpoint: str, mode: str, sink_writer=None, sink_path=None,
-         available_now: bool = True) -> None:
+         available_now: bool = True):
     writer = query.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if sink_writer is not None:
         writer = writer.foreachBatch(sink_writer)
@@ -120,9 +120,9 @@ def stream_expired_units(spark: SparkSession, stream: DataFrame, as_of: str | dt
     appends twice and readers see only committed files.
     """
     sink = f"{work_dir}/expired_units"
-    _run(expired_unit_stream(stream, as_of), f"{work_dir}/checkpoint/expired_units", "append",
-         sink_path=sink)
-    return spark.read.parquet(sink)
+    expired = expired_unit_stream(stream, as_of)
+    _run(expired, f"{work_dir}/checkpoint/expired_units", "append", sink_path=sink)
+    return spark.read.schema(expired.schema).parquet(sink)
 
 
 def export_window_updates(stream: DataFrame, minutes: int = 15) -> DataFrame:
