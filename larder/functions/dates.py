@@ -57,14 +57,22 @@ def _field(parts: Column, layout: Column, slot: int) -> Column:
     return F.when(position.isNotNull(), value).otherwise(F.lit(0))
 
 
-def parse_date_text(text: Column) -> Column:
-    """The timestamp a date text names, or null when it is null or in no accepted layout.
+def date_layout(text: Column) -> Column:
+    """1-based index of the accepted layout the text is written in, else null."""
+    return _layout(text)
+
+
+def date_parts(text: Column) -> Column:
+    """The text split on the layouts' separators."""
+    return F.split(text, SEPARATORS)
+
 
-    The layout is decided once, the text is split once on its separators, and one
-    ``try_make_timestamp_ntz`` builds the value from the fields at the layout's positions.
+def assemble_date(parts: Column, layout: Column) -> Column:
+    """The timestamp named by split date text in a known layout; null for no layout.
+
+    Pass ``parts`` and ``layout`` as columns computed in an earlier projection when parsing
+    many rows, so each is evaluated once per value.
     """
-    layout = _layout(text)
-    parts = F.split(text, SEPARATORS)
     named = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     named_layouts = [i for i, form in enumerate(DATE_FORMS, start=1) if "A-Za-z" in form[1]]
     month_position = F.coalesce(_position(layout, 1), F.lit(1))
@@ -78,6 +86,11 @@ def parse_date_text(text: Column) -> Column:
     return F.when(layout.isNotNull() & (second < 60), stamp)
 
 
+def parse_date_text(text: Column) -> Column:
+    """The timestamp a date text names, or null when it is null or in no accepted layout."""
+    return assemble_date(date_parts(text), date_layout(text))
+
+
 def date_text_error(text: Column, parsed: Column, column_name: str) -> Column:
     """``parsed``, or a job failure naming the text when non-null text did not parse."""
     message = F.concat(F.lit(f"unrecognised date text in {column_name}: '"), text, F.lit("'"))

@@ -20,7 +20,7 @@ from larder.functions import (
     material_key,
     nan_to_null,
 )
-from larder.functions.dates import date_text_error, parse_date_text
+from larder.functions.dates import assemble_date, date_layout, date_parts, date_text_error
 
 # Export headers and the names the audit gives them, in the units table's column order.
 # Headers match without regard to case; matname becomes the lower-cased material key.
@@ -75,6 +75,14 @@ def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "rais
     if missing:
         raise ValueError(f"stock export lacks required columns: {', '.join(missing)}")
     df = drop_blank_rows(raw) if drop_blank else raw
+    # Layout and split parts of each date text, computed once per value in their own
+    # projection; the assembled timestamp then reads them as plain columns.
+    prepared = []
+    for header in DATE_COLUMNS:
+        text = F.col(f"`{lookup[header]}`").cast("string")
+        prepared += [date_layout(text).alias(f"_{header}_layout"),
+                     date_parts(text).alias(f"_{header}_parts")]
+    df = df.select("*", *prepared)
     standard = {h for h, _ in EXPORT_COLUMNS}
     selected, texts = [], []
     for header, name in EXPORT_COLUMNS:
@@ -84,7 +92,7 @@ def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "rais
             cell = material_key(cell.cast("string"))
         elif header in DATE_COLUMNS:
             texts.append(cell.cast("string").alias(f"_{header}_text"))
-            cell = parse_date_text(cell.cast("string"))
+            cell = assemble_date(F.col(f"_{header}_parts"), F.col(f"_{header}_layout"))
         elif header == "breakcase":
             cell = acceptance_flag(cell.cast("string"))
         else:
