@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import day_start, order_now, to_date_value
 from larder.operators.ordering import sort_column, with_position
+from larder.session import checkpoint_root
 from larder.sources.ingest import LISTING_ORDER
 
 # The four breakdowns behind each group's pie charts, in report order.
@@ -201,14 +202,17 @@ def expiry_by_date_series(units: DataFrame, membership: DataFrame,
     before d. Units are counted per material and expiry date, joined to the groups, and a
     running sum over each group's expiry dates, interleaved with the requested days, gives
     every day's count. No unit is paired with a day; the work per group is bounded by the
-    number of calendar dates, not by the number of units.
+    number of calendar dates, not by the number of units. The per-group, per-date counts
+    are checkpointed once, as both the day grid and the running sum read them.
     """
     first_day, last_day = to_date_value(first), to_date_value(last)
+    checkpoint_root(units.sparkSession)
     per_day = (units.where(F.col("material_name").isNotNull())
                .groupBy("material_name", F.to_date("expires_at").alias("expiry_day"))
                .agg(F.count(F.lit(1)).alias("units"))
                .join(membership, "material_name")
-               .groupBy("group_name", "expiry_day").agg(F.sum("units").alias("units")))
+               .groupBy("group_name", "expiry_day").agg(F.sum("units").alias("units"))
+               .checkpoint(eager=True))
     totals = per_day.groupBy("group_name").agg(F.sum("units").alias("total_units"))
     days = totals.select(
         "group_name", "total_units",
