@@ -89,13 +89,13 @@ def stream_low_stock(spark: SparkSession, stream: DataFrame, thresholds: DataFra
     sink = f"{work_dir}/low_stock"
     extras = [c for c in thresholds.columns if c != "material_name"]
 
-    def judge(batch: DataFrame) -> DataFrame:
+    def flag_reorders(batch: DataFrame) -> DataFrame:
         return (batch.join(thresholds, "material_name", "left")
                 .select("material_name", "unit_count", *extras,
                         order_now(F.col("unit_count"), F.col("min_stock")).alias("order_now")))
 
     _run(material_count_updates(stream), f"{work_dir}/checkpoint/low_stock", "update",
-         _changelog_sink(sink, judge))
+         _changelog_sink(sink, flag_reorders))
     current = latest_rows(spark, sink, ["material_name"])
     return current.where(F.col("order_now"))
 
