@@ -7,6 +7,7 @@ describe the files, not an in-memory intermediate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +88,13 @@ def group_reports_run(audit: Audit, output_root: str, fmt: str = "parquet") -> D
     """
     check_inputs(audit)
     counted = []
-    for report, df in _group_reports(audit).items():
-        path = write_group_report(df, output_root, report, audit.as_of, fmt)
-        counted.append(_count_group_report(audit, path, df, report))
+    units = audit.units_flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for report, df in _group_reports(audit).items():
+            path = write_group_report(df, output_root, report, audit.as_of, fmt)
+            counted.append(_count_group_report(audit, path, df, report))
+    finally:
+        units.unpersist()
     return _union(counted)
 
 
@@ -102,12 +107,17 @@ def audit_run(audit: Audit, output_root: str, fmt: str = "parquet") -> DataFrame
     """
     check_inputs(audit)
     counted = []
-    for report, df in _group_reports(audit).items():
-        path = write_group_report(df, output_root, report, audit.as_of, fmt)
-        counted.append(_count_group_report(audit, path, df, report))
-    for report, df in _site_reports(audit).items():
-        path = write_report(df, output_root, report, audit.as_of, fmt)
-        counted.append(_count_site_report(audit, path, df, report))
+    # The parsed units feed every report; keep them only while the reports are written.
+    units = audit.units_flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for report, df in _group_reports(audit).items():
+            path = write_group_report(df, output_root, report, audit.as_of, fmt)
+            counted.append(_count_group_report(audit, path, df, report))
+        for report, df in _site_reports(audit).items():
+            path = write_report(df, output_root, report, audit.as_of, fmt)
+            counted.append(_count_site_report(audit, path, df, report))
+    finally:
+        units.unpersist()
     return _union(counted)
 
 
