@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import packed_ids, quality, sharding, tokens
+from larder.llm import (decontaminate, jaccard_join, line_dedup, packed_ids, quality, sharding,
+                        tokens)
 from larder.llm.common import table
 from larder.session import new_work_folder
 
@@ -20,6 +21,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_measures(table(spark, data_dir, "documents"))
 
 
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and dropped lines of every document, and the SHA-256 of the text that stays."""
+    return (line_dedup.without_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and the evidence."""
+    return decontaminate.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place for every document in one of 40 shards of equal row counts."""
     text = F.coalesce("text", F.lit("")).cast("binary")
