@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (decontaminate, jaccard_join, line_dedup, packed_ids, quality, sharding,
-                        tokens)
+from larder.llm import (decontaminate, jaccard_join, line_dedup, packed_ids, personal_data,
+                        quality, sharding, tokens, url_trust)
 from larder.llm.common import table
 from larder.session import new_work_folder
 
@@ -60,6 +60,23 @@ def bpe_digests(encoded: DataFrame) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL, by rules or by its host's place in the link graph."""
+    return url_trust.judge_pages(table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    def written(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data.personal_data(table(spark, data_dir, "documents")).select(
+        "doc_id", *map(counted, personal_data.KINDS), F.sha2(written("base"), 256).alias("base_sha256"), written("found").alias("spans"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's ids to Simple-8b files; read back where each lies, and a checksum."""
     path = new_work_folder(spark, "packed-ids")
