@@ -9,6 +9,7 @@ the documents in the block, so that a reader decodes a block with a few vector o
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,18 +31,23 @@ FILE_SCHEMA = "part int, block int, doc_ids array<long>, ends array<long>, words
 
 def pack(ids: np.ndarray) -> bytes:
     """Ids below 2**60 as little-endian words; the last word is filled up with zeros."""
-    ids = ids.astype(np.uint64)
     n = len(ids)
     if not n:
         return b""
-    padded = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)])
-    # For each position: the first selector whose next ids all fit its width.
+    padded = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
+    bits = np.zeros(len(padded), np.uint8)
+    for width in WIDTHS[:-1]:
+        bits[padded >= np.uint64(1) << np.uint64(width)] = width + 1
+    # The widest of the next 1, 2, 4, ... ids gives, by overlap, that of any count of ids.
+    widest = [bits]
+    while 2 ** len(widest) <= COUNTS[0]:
+        half = 2 ** (len(widest) - 1)
+        widest.append(np.maximum(widest[-1][:-half], widest[-1][half:]))
     best = np.full(n, len(COUNTS) - 1, np.uint8)
     for k in range(len(COUNTS) - 2, -1, -1):
-        wide = np.flatnonzero(padded >> np.uint64(WIDTHS[k]))
-        following = np.append(wide, len(padded) + COUNTS[0])
-        gap = following[np.searchsorted(wide, np.arange(n))] - np.arange(n)
-        best[gap >= COUNTS[k]] = k
+        power = int(COUNTS[k]).bit_length() - 1
+        rest = COUNTS[k] - 2 ** power
+        best[np.maximum(widest[power][:n], widest[power][rest:rest + n]) <= WIDTHS[k]] = k
     steps, starts, at = COUNTS[best].tolist(), [], 0
     while at < n:
         starts.append(at)
@@ -78,10 +84,10 @@ class WordEncoder:
     memory for words is emptied once it holds over ``most_words``.
     """
 
-    # A token never crosses from an ASCII letter to one of these.
-    MARKS = b".,;:!?)*#$%&|"
+    # No token crosses from an ASCII letter to a mark: parting them makes fewer distinct words.
+    PARTED = re.compile(rb"(?<=[a-z])(?=[.,;:!?)*#$%&|])")
 
-    def __init__(self, vocabulary: str, most_words: int = 1_200_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -89,24 +95,14 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.most_words, self.ids = most_words, {}
 
-    def _learn(self, words: set[bytes]) -> None:
-        stems = {w: w.rstrip(self.MARKS) for w in words}
-        stems = {w: s for w, s in stems.items() if s[-1:].isalpha()}
-        parts = {w for w in words if w not in stems}
-        parts.update(stems.values(), (w[len(s):] for w, s in stems.items()))
-        new = [p for p in parts if p not in self.ids]
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self.ids.update((p, np.array(f.ids, "<u4").tobytes()) for p, f in zip(new, found, strict=True))
-        self.ids.update((w, self.ids[s] + self.ids[w[len(s):]]) for w, s in stems.items())
-
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text. A-Z are lower-cased first, as the vocabulary does."""
         if len(self.ids) > self.most_words:
             self.ids = {}
-        split = [text.lower().split() for text in texts]
-        missing = {w for words in split for w in words if w not in self.ids}
-        if missing:
-            self._learn(missing)
+        split = [self.PARTED.sub(b" ", text.lower()).split() for text in texts]
+        new = list(set().union(*split).difference(self.ids))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.ids.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found, strict=True))
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
 
 
@@ -143,7 +139,12 @@ def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
         if keys:
             yield row()
 
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # Ranges come from the ids alone; a range sort would read all texts twice to find them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
+    part = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda b: b < F.col("doc_id")))
+    (docs.repartitionById(parts, F.when(F.col("doc_id").isNull(), 0).otherwise(part).cast("int"))
      .sortWithinPartitions("doc_id").mapInArrow(blocks, FILE_SCHEMA).write.parquet(path))
 
 
