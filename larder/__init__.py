@@ -6,6 +6,6 @@ chart breakdowns, reorder lists and a reconciliation of the stock against the gr
 all as lazy DataFrames for an explicit audit date.
 """
 
-from larder.plans.audit import Audit, default_as_of
+from larder.plans.audit import Audit
 
-__all__ = ["Audit", "default_as_of"]
+__all__ = ["Audit"]

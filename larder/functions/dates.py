@@ -23,12 +23,12 @@ SEPARATORS = r"[-/ T:]"
 # on SEPARATORS) of the year, month, day, hour, minute and second; 0 marks a part the layout
 # lacks, which is then midnight. Slashes are read month first.
 DATE_FORMS = (
-    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$", (1, 2, 3, 0, 0, 0)),
-    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", (1, 2, 3, 4, 5, 6)),
-    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", (3, 1, 2, 0, 0, 0)),
-    ("M/d/yyyy H:mm", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", (3, 1, 2, 4, 5, 0)),
-    ("dd-MMM-yyyy", r"^\d{2}-[A-Za-z]{3}-\d{4}$", (3, 2, 1, 0, 0, 0)),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z", (1, 2, 3, 0, 0, 0)),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", (1, 2, 3, 4, 5, 6)),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", (1, 2, 3, 4, 5, 6)),
+    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}\z", (3, 1, 2, 0, 0, 0)),
+    ("M/d/yyyy H:mm", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z", (3, 1, 2, 4, 5, 0)),
+    ("dd-MMM-yyyy", r"^\d{2}-[A-Za-z]{3}-\d{4}\z", (3, 2, 1, 0, 0, 0)),
 )
 
 

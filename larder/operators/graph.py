@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Clustering stops with an error rather than loop forever; label propagation needs at most
-# as many rounds as the longest chain of linked groups.
-MAX_PROPAGATION_ROUNDS = 10_000
-
 
 def group_overlap(membership: DataFrame) -> DataFrame:
     """Unordered pairs of groups sharing members, with the number they share.
@@ -35,12 +31,13 @@ def group_clusters(groups: DataFrame, membership: DataFrame) -> DataFrame:
 
     Connected components by min-label propagation on the group-material graph: every group
     starts labelled with its own name; each round a material takes the smallest label of its
-    groups and a group the smallest label of its materials, until no label changes. Each
+    groups and a group the smallest label of its materials, until no label changes. Labels only
+    ever get smaller, so this ends, after as many rounds as the longest chain is long. Each
     round's labels are checkpointed to keep the plan short. ``cluster`` is the smallest group
     name in the cluster.
     """
     labels = groups.select("group_name", F.col("group_name").alias("label"))
-    for _ in range(MAX_PROPAGATION_ROUNDS):
+    while True:
         material_label = (membership.join(labels, "group_name")
                           .groupBy("material_name").agg(F.min("label").alias("m_label")))
         proposed = (membership.join(material_label, "material_name")
@@ -52,8 +49,6 @@ def group_clusters(groups: DataFrame, membership: DataFrame) -> DataFrame:
         labels = updated.select("group_name", "label")
         if updated.where(F.col("_moved")).isEmpty():
             break
-    else:
-        raise RuntimeError("group clustering did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     members = (membership.join(labels, "group_name").groupBy("label")
                .agg(F.count_distinct("material_name").alias("cluster_members")))

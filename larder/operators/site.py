@@ -114,13 +114,13 @@ def lot_expiry_counts(units: DataFrame) -> DataFrame:
                 F.count_if(F.col("expired") == "Yes").alias("expired_units")))
 
 
-def approx_materials_by_location(units: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct materials per location, from HyperLogLog++ sketches.
+def approx_materials_by_location(units: DataFrame, log_slots: int = 13) -> DataFrame:
+    """Estimated distinct materials per location, from HyperLogLog sketches.
 
     Each task builds a fixed-size sketch per location and only sketches cross the shuffle,
-    so memory does not grow with the number of distinct materials. The default relative
-    standard error of 1% keeps estimates well within 5% of the exact count.
+    so memory does not grow with the number of distinct materials. Small counts
+    are near exact; the default size keeps large ones within about 1% of the exact count.
     """
     return (units.groupBy("location")
-            .agg(F.approx_count_distinct("material_name", relative_error)
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("material_name", log_slots)), F.lit(0))
                  .cast("double").alias("materials")))

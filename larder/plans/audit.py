@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from larder.functions import to_date_value
 from larder.operators import graph, groups, quality, reconcile, site
 from larder.sources.ingest import (
-    drop_blank_rows,
     group_names,
     header_check,
     material_counts_of,
@@ -22,22 +21,10 @@ from larder.sources.ingest import (
     to_thresholds,
     with_current_quantity,
 )
+from larder.session import stored
 from larder.sources.readers import read_inputs
 
 
-def default_as_of(stock_raw: DataFrame) -> dt.date:
-    """The audit date an export implies: the day after its latest ``exported_at`` stamp.
-
-    A stock export written during day D is audited as of the morning after, so units whose
-    expiry falls on D count as expired. Without an export stamp column it is today.
-    """
-    stamp = next((c for c in stock_raw.columns if c.lower() == "exported_at"), None)
-    if stamp is None:
-        return dt.date.today()
-    latest = stock_raw.agg(F.max(F.to_date(F.col(f"`{stamp}`"))).alias("d")).first()["d"]
-    return (latest + dt.timedelta(days=1)) if latest is not None else dt.date.today()
-
-
 def _months_before(day: dt.date, months: int) -> dt.date:
     index = day.year * 12 + day.month - 1 - months
     year, month = divmod(index, 12)
@@ -47,8 +34,9 @@ def _months_before(day: dt.date, months: int) -> dt.date:
 class Audit:
     """A stock audit over a raw export, a group sheet and a minimum stock table.
 
-    Every property and method returns a DataFrame that Spark evaluates only on an action.
-    ``as_of`` fixes the date that decides expiry; by default it is the day after the export.
+    Reports are DataFrames that Spark evaluates on an action. Reports with positions and those
+    at unit level first store what several steps read, and so run jobs when called. ``as_of``
+    fixes the date that decides expiry; by default it is today.
     """
 
     def __init__(self, stock_raw: DataFrame, group_sheet: DataFrame, min_stock_raw: DataFrame,
@@ -57,7 +45,7 @@ class Audit:
         self.stock_raw = stock_raw
         self.group_sheet = group_sheet
         self.min_stock_raw = min_stock_raw
-        self.as_of = to_date_value(as_of) if as_of is not None else default_as_of(stock_raw)
+        self.as_of = to_date_value(as_of) if as_of is not None else dt.date.today()
         self.on_error = on_error
 
     @classmethod
@@ -83,10 +71,21 @@ class Audit:
         """Units per material key: ``(material_name, unit_count)``."""
         return material_counts_of(self.names)
 
+    @cached_property
+    def stored_counts(self) -> DataFrame:
+        """``counts`` as a stored table, so that joining it to units can split hot materials."""
+        return stored(self.counts, "material-counts")
+
+    @cached_property
+    def named_units(self) -> DataFrame:
+        """Units with a material name, flagged. They are never blank, so unused columns stay unread."""
+        units = normalise_export(self.stock_raw, self.as_of, self.on_error, drop_blank=False)
+        return units.where(F.col("material_name").isNotNull())
+
     @cached_property
     def units(self) -> DataFrame:
         """The units table: one row per unit with ``current_quantity``."""
-        return with_current_quantity(self.units_flagged, self.counts)
+        return with_current_quantity(self.units_flagged, self.stored_counts)
 
     @cached_property
     def membership(self) -> DataFrame:
@@ -106,13 +105,13 @@ class Audit:
     @cached_property
     def profile(self) -> DataFrame:
         """Units per material and flag combination, the input of every group count."""
-        return groups.unit_profile(self.units_flagged)
+        return groups.unit_profile(self.named_units)
 
     # Per-group reports ---------------------------------------------------------------------
 
     def detail(self) -> DataFrame:
         """Every unit of every group in listing order, with ``position``."""
-        return groups.group_detail(self.units, self.membership)
+        return groups.group_detail(self.units, stored(self.membership, "membership"))
 
     def summary(self) -> DataFrame:
         """Units per group and member material, largest first, with ``position``."""
@@ -153,7 +152,7 @@ class Audit:
 
     def untested_backlog_age(self) -> DataFrame:
         """Per group, untested units and how long they have waited since receipt."""
-        return groups.untested_backlog_age(self.units_flagged, self.membership, self.as_of)
+        return groups.untested_backlog_age(self.named_units, self.membership, self.as_of)
 
     def expiry_by_date_series(self, first: str | dt.date | None = None,
                               last: str | dt.date | None = None) -> DataFrame:
@@ -163,7 +162,7 @@ class Audit:
         """
         last_day = self.as_of if last is None else to_date_value(last)
         first_day = _months_before(last_day, 6) if first is None else to_date_value(first)
-        return groups.expiry_by_date_series(self.units_flagged, self.membership,
+        return groups.expiry_by_date_series(self.named_units, self.membership,
                                             first_day, last_day)
 
     def stock_take_sample(self, per_group: int = 10, seed: int = 0) -> DataFrame:
@@ -199,7 +198,7 @@ class Audit:
 
     def purchase_list_by_supplier(self) -> DataFrame:
         """Materials to reorder with the suppliers of their units in stock."""
-        return site.purchase_list_by_supplier(self.low_stock(), self.units_flagged)
+        return site.purchase_list_by_supplier(self.low_stock(), self.named_units)
 
     def site_expired_units(self) -> DataFrame:
         """Every expired unit on site."""
@@ -219,7 +218,7 @@ class Audit:
 
     def material_audit_summary(self) -> DataFrame:
         """One line per material combining the audit's findings."""
-        return site.material_audit_summary(self.units_flagged, self.membership)
+        return site.material_audit_summary(self.named_units, self.membership)
 
     def location_material_counts(self) -> DataFrame:
         """Units of each material at each storage location."""
@@ -232,7 +231,7 @@ class Audit:
 
     def lot_expiry_counts(self) -> DataFrame:
         """Units and expired units per material and lot."""
-        return site.lot_expiry_counts(self.units_flagged)
+        return site.lot_expiry_counts(self.named_units)
 
     def approx_materials_by_location(self) -> DataFrame:
         """Estimated distinct materials per storage location."""
@@ -242,8 +241,8 @@ class Audit:
 
     def missing_inventory(self) -> DataFrame:
         """Stocked keys in no group and grouped keys without stock."""
-        stocked = reconcile.stocked_keys(
-            normalise_export(self.stock_raw, self.as_of, self.on_error).select("material_name"))
+        nameless = self.units_flagged.where(F.col("material_name").isNull()).select("material_name").limit(1)
+        stocked = reconcile.stocked_keys(self.names.distinct().unionByName(nameless))
         return reconcile.missing_inventory(stocked, reconcile.grouped_keys(self.membership))
 
     def reconciliation_status(self) -> DataFrame:
@@ -259,7 +258,7 @@ class Audit:
 
     def header_check(self) -> DataFrame:
         """Group sheet headers that are blank or clash apart from case."""
-        return header_check(self.spark, self.group_sheet)
+        return header_check(self.spark, self.group_sheet.columns)
 
     def date_validation(self) -> DataFrame:
         """Date cells of the export in no accepted layout."""
@@ -296,7 +295,3 @@ class Audit:
     def threshold_conflicts(self) -> DataFrame:
         """Materials with more than one threshold row."""
         return quality.threshold_conflicts(self.thresholds)
-
-    def blank_rows_dropped(self) -> DataFrame:
-        """The export without its fully blank padding rows."""
-        return drop_blank_rows(self.stock_raw)

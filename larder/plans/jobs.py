@@ -1,8 +1,8 @@
 """Ready-to-run audit jobs over a folder holding the three input tables.
 
 Every job takes the session and the folder (``stock_export.parquet``, ``group_sheet.parquet``
-and ``min_stock.parquet``) and returns a DataFrame. ``as_of`` defaults to the day after the
-export's latest stamp. Jobs that store a report write it under ``output_root`` (by default a
+and ``min_stock.parquet``) and returns a DataFrame. ``as_of`` defaults to
+today. Jobs that store a report write it under ``output_root`` (by default a
 fresh folder under the session's checkpoint folder) and return what was stored.
 """
 
@@ -16,7 +16,9 @@ from larder.plans import runs
 from larder.plans.audit import Audit
 from larder.plans.sinks import read_report, write_group_report, write_report
 from larder.session import new_work_folder
-from larder.sources.readers import STOCK_TABLE, read_table, table_path
+from larder.sources.ingest import header_check
+from larder.sources.readers import (GROUP_TABLE, STOCK_TABLE, read_table, table_headers,
+                                    table_path)
 from larder.streaming import live
 
 AsOf = str | dt.date | None
@@ -59,7 +61,7 @@ def min_stock_ingest(spark: SparkSession, data_dir: str,
 
 def group_sheet_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sheet headers that are blank or equal apart from case."""
-    return Audit.from_folder(spark, data_dir, dt.date.today()).header_check()
+    return header_check(spark, table_headers(spark, table_path(data_dir, GROUP_TABLE)))
 
 
 def date_validation(spark: SparkSession, data_dir: str) -> DataFrame:

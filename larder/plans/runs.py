@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators.ordering import sort_column
 from larder.plans.audit import Audit
 from larder.plans.sinks import read_report, write_group_report, write_report
-from larder.sources.ingest import header_problems
+from larder.sources.readers import header_problems
 
 # The per-group reports in writing order, and the site reports.
 GROUP_REPORTS = ("group_detail", "group_summary", "group_expired", "group_untested",
@@ -61,14 +61,16 @@ def _site_reports(audit: Audit) -> dict[str, DataFrame]:
     }
 
 
-def _count_group_report(audit: Audit, path: str, df: DataFrame, report: str) -> DataFrame:
-    stored = read_report(audit.spark, path, df.schema)
+def _count_group_report(audit: Audit, path: str, df: DataFrame, report: str,
+                        fmt: str) -> DataFrame:
+    stored = read_report(audit.spark, path, df.schema, fmt)
     return (stored.groupBy("group_name").agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(report).alias("report"), "group_name", "row_count"))
 
 
-def _count_site_report(audit: Audit, path: str, df: DataFrame, report: str) -> DataFrame:
-    stored = read_report(audit.spark, path, df.schema)
+def _count_site_report(audit: Audit, path: str, df: DataFrame, report: str,
+                        fmt: str) -> DataFrame:
+    stored = read_report(audit.spark, path, df.schema, fmt)
     return stored.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(report).alias("report"), F.lit(None).cast("string").alias("group_name"),
         "row_count")
@@ -92,7 +94,7 @@ def group_reports_run(audit: Audit, output_root: str, fmt: str = "parquet") -> D
     try:
         for report, df in _group_reports(audit).items():
             path = write_group_report(df, output_root, report, audit.as_of, fmt)
-            counted.append(_count_group_report(audit, path, df, report))
+            counted.append(_count_group_report(audit, path, df, report, fmt))
     finally:
         units.unpersist()
     return _union(counted)
@@ -112,10 +114,10 @@ def audit_run(audit: Audit, output_root: str, fmt: str = "parquet") -> DataFrame
     try:
         for report, df in _group_reports(audit).items():
             path = write_group_report(df, output_root, report, audit.as_of, fmt)
-            counted.append(_count_group_report(audit, path, df, report))
+            counted.append(_count_group_report(audit, path, df, report, fmt))
         for report, df in _site_reports(audit).items():
             path = write_report(df, output_root, report, audit.as_of, fmt)
-            counted.append(_count_site_report(audit, path, df, report))
+            counted.append(_count_site_report(audit, path, df, report, fmt))
     finally:
         units.unpersist()
     return _union(counted)

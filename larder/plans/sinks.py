@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from larder.functions import to_date_value
 
@@ -41,6 +42,17 @@ def report_path(root: str, report: str, as_of: str | dt.date) -> str:
     return f"{root.rstrip('/')}/{report}/as_of={to_date_value(as_of).isoformat()}"
 
 
+def _latin1(df: DataFrame) -> DataFrame:
+    """``df``, failing on text that Latin-1 can't hold; the writer would put question marks."""
+    def checked(name: str):
+        column = F.col(f"`{name}`")
+        message = F.concat(F.lit(f"{name} holds text outside Latin-1: "), column)
+        return F.when(column.rlike(r"[^\x00-\xFF]"), F.raise_error(message)).otherwise(column).alias(name)
+
+    return df.select(*[checked(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema])
+
+
 def _writer(df: DataFrame, fmt: str):
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if fmt == "csv":
@@ -57,9 +69,13 @@ def write_group_report(df: DataFrame, root: str, report: str, as_of: str | dt.da
     ``df`` should already be ordered by ``group_name`` and its report order (for instance by
     ``orderBy``, which range-partitions it). Each task then writes its contiguous slice of
     groups one file per group, file names follow the range order, and a large group spreads
-    over several tasks instead of one.
+    over several tasks instead of one. Rows with a ``position`` are put in that order first:
+    the writer would sort them by group alone, which mixes them once the sort spills.
     """
     path = report_path(root, report, as_of)
+    df = _latin1(df) if fmt == "csv" else df
+    if "position" in df.columns:
+        df = df.sortWithinPartitions("group_name", "position")
     _writer(df, fmt).partitionBy("group_name").save(path)
     return path
 
@@ -68,7 +84,7 @@ def write_report(df: DataFrame, root: str, report: str, as_of: str | dt.date,
                  fmt: str = "parquet") -> str:
     """Write a site-wide report under its date folder; an empty report still gets a folder."""
     path = report_path(root, report, as_of)
-    _writer(df, fmt).save(path)
+    _writer(_latin1(df) if fmt == "csv" else df, fmt).save(path)
     return path
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the audit's plans are designed for: adaptive execution re-plans joins from runtime
 # sizes (broadcast when a side turns out small, split skewed partitions otherwise).
@@ -22,12 +22,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the adaptive-execution settings the audit relies on."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating a local one only in local mode."""
     sc = spark.sparkContext
@@ -49,3 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Later steps read files instead of repeating the work, also after an executor is lost. A
+    join with a stored table can split a hot key, which one with an aggregate can't.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

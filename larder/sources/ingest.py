@@ -9,6 +9,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from larder.functions import (
     nan_to_null,
 )
 from larder.functions.dates import assemble_date, date_layout, date_parts, date_text_error
+from larder.sources.readers import header_problems
 
 # Export headers and the names the audit gives them, in the units table's column order.
 # Headers match without regard to case; matname becomes the lower-cased material key.
@@ -50,6 +53,11 @@ LISTING_ORDER = (("location", "asc"), ("material_name", "asc"), ("status", "desc
                  ("acceptance_tested", "desc"), ("inventory_id", "asc"))
 
 
+def quoted(name: str) -> str:
+    """A column's name as it must be written where dots would mean fields."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _header_lookup(raw: DataFrame) -> dict[str, str]:
     lookup: dict[str, str] = {}
     for name in raw.columns:
@@ -59,7 +67,7 @@ def _header_lookup(raw: DataFrame) -> dict[str, str]:
 
 def drop_blank_rows(raw: DataFrame) -> DataFrame:
     """Drop export padding: rows in which every cell is null. Partly filled rows stay."""
-    return raw.na.drop(how="all")
+    return raw.where(reduce(or_, (F.col(quoted(c)).isNotNull() for c in raw.columns)))
 
 
 def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "raise",
@@ -79,7 +87,7 @@ def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "rais
     # projection; the assembled timestamp then reads them as plain columns.
     prepared = []
     for header in DATE_COLUMNS:
-        text = F.col(f"`{lookup[header]}`").cast("string")
+        text = F.col(quoted(lookup[header])).cast("string")
         prepared += [date_layout(text).alias(f"_{header}_layout"),
                      date_parts(text).alias(f"_{header}_parts")]
     df = df.select("*", *prepared)
@@ -87,7 +95,7 @@ def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "rais
     selected, texts = [], []
     for header, name in EXPORT_COLUMNS:
         source = lookup.get(header)
-        cell = F.col(f"`{source}`") if source else F.lit(None).cast("string")
+        cell = F.col(quoted(source)) if source else F.lit(None).cast("string")
         if header == "matname":
             cell = material_key(cell.cast("string"))
         elif header in DATE_COLUMNS:
@@ -98,13 +106,13 @@ def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "rais
         else:
             cell = cell.cast("string")
         selected.append(cell.alias(name))
-    extras = [F.col(f"`{c}`") for c in raw.columns if c.lower() not in standard]
+    extras = [F.col(quoted(c)) for c in raw.columns if c.lower() not in standard]
     parsed = df.select(*selected, *extras, *texts)
     # Checked in a second projection over the parsed columns, so each date is parsed once.
     checked = []
     for field in parsed.columns[:len(selected) + len(extras)]:
         header = next((h for h, n in DATE_COLUMNS.items() if n == field), None)
-        column = F.col(f"`{field}`")
+        column = F.col(quoted(field))
         if header is not None and on_error == "raise":
             column = date_text_error(F.col(f"_{header}_text"), column, header)
         elif header is None and on_error not in ("raise", "null"):
@@ -129,7 +137,8 @@ def with_current_quantity(units: DataFrame, counts: DataFrame | None = None) ->
 
     Written as a left join to pre-aggregated counts rather than a window over the material:
     the window would send every unit of a hot material to one task, while the join moves one
-    row per material and lets adaptive execution broadcast the counts or split skew.
+    row per material. Adaptive execution broadcasts the counts or, if they are a stored table,
+    splits a hot material over several tasks.
     Nameless units keep a null quantity. Must see all units before any filter.
     """
     counts = material_counts_of(units) if counts is None else counts
@@ -138,11 +147,6 @@ def with_current_quantity(units: DataFrame, counts: DataFrame | None = None) ->
     return units.join(quantity, "material_name", "left").select(*ordered)
 
 
-def prepare_units(raw: DataFrame, as_of: str | dt.date, on_error: str = "raise") -> DataFrame:
-    """The full units table of a raw stock export for one audit date."""
-    return with_current_quantity(normalise_export(raw, as_of, on_error))
-
-
 def material_names(raw: DataFrame) -> DataFrame:
     """Material key of every export row that has a name, reading only the name column.
 
@@ -152,30 +156,13 @@ def material_names(raw: DataFrame) -> DataFrame:
     source = _header_lookup(raw).get("matname")
     if source is None:
         raise ValueError("stock export lacks required column: matname")
-    return (raw.select(material_key(F.col(f"`{source}`").cast("string")).alias("material_name"))
+    return (raw.select(material_key(F.col(quoted(source)).cast("string")).alias("material_name"))
             .where(F.col("material_name").isNotNull()))
 
 
-def header_problems(headers: list[str]) -> list[tuple[str, str]]:
-    """Group sheet headers that would lose or merge groups: blank ones and case clashes."""
-    problems: list[tuple[str, str]] = []
-    folded: dict[str, int] = {}
-    for header in headers:
-        folded[header.lower()] = folded.get(header.lower(), 0) + 1
-    for header in headers:
-        if header.strip() == "":
-            problems.append((header, "blank"))
-        if folded[header.lower()] > 1:
-            problems.append((header, "case_clash"))
-    return problems
-
-
-def header_check(spark: SparkSession, sheet: DataFrame) -> DataFrame:
-    """The header problems of a group sheet as a ``(header, problem)`` DataFrame.
-
-    Headers are the sheet's schema, so this reads no rows.
-    """
-    return spark.createDataFrame(header_problems(sheet.columns), "header string, problem string")
+def header_check(spark: SparkSession, headers: list[str]) -> DataFrame:
+    """The problems of a group sheet's headers as a ``(header, problem)`` DataFrame."""
+    return spark.createDataFrame(header_problems(headers), "header string, problem string")
 
 
 def to_membership(sheet: DataFrame) -> DataFrame:
@@ -191,8 +178,8 @@ def to_membership(sheet: DataFrame) -> DataFrame:
         raise ValueError(f"group sheet headers are unusable: {listed}")
     if not sheet.columns:
         raise ValueError("group sheet has no columns")
-    cells = sheet.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in sheet.columns])
-    long = cells.unpivot([], [F.col(f"`{c}`") for c in sheet.columns],
+    cells = sheet.select(*[F.col(quoted(c)).cast("string").alias(c) for c in sheet.columns])
+    long = cells.unpivot([], [F.col(quoted(c)) for c in sheet.columns],
                          "group_name", "material_name")
     return (long.where(is_member_cell(F.col("material_name")))
             .select("group_name", material_key(F.col("material_name")).alias("material_name"))
@@ -215,7 +202,7 @@ def to_thresholds(raw: DataFrame) -> DataFrame:
     minimum = lookup.get("min_stock") or lookup.get("minstock")
     if name is None or minimum is None:
         raise ValueError("minimum stock table needs a material name and a minimum column")
-    extras = [F.col(f"`{c}`") for c in raw.columns if c not in (name, minimum)]
-    return raw.select(material_key(F.col(f"`{name}`").cast("string")).alias("material_name"),
-                      nan_to_null(F.col(f"`{minimum}`").cast("double")).alias("min_stock"),
+    extras = [F.col(quoted(c)) for c in raw.columns if c not in (name, minimum)]
+    return raw.select(material_key(F.col(quoted(name)).cast("string")).alias("material_name"),
+                      nan_to_null(F.col(quoted(minimum)).cast("double")).alias("min_stock"),
                       *extras)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions import expired_flag, material_key, order_now, parse_timestamp
 from larder.operators.quality import lower_headers
+from larder.sources.ingest import drop_blank_rows
 from larder.sources.readers import stream_source_path
 
 
@@ -32,7 +33,7 @@ def read_export_stream(spark: SparkSession, path: str, schema: StructType,
 
 def _units(stream: DataFrame) -> DataFrame:
     """Non-blank export rows with lower-case headers."""
-    return lower_headers(stream).na.drop(how="all")
+    return drop_blank_rows(lower_headers(stream))
 
 
 def _changelog_sink(sink: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -56,16 +57,20 @@ def _run(query: DataFrame, checkpoint: str, mode: str, sink_writer=None, sink_pa
     return handle
 
 
-def latest_rows(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
-    """Current state of a changelog sink: for each key, the rows of its latest batch."""
-    log = spark.read.parquet(sink)
+def latest_rows(spark: SparkSession, sink: str, key: list[str], schema: StructType) -> DataFrame:
+    """Current state of a changelog sink: for each key, the rows of its latest batch.
+
+    Before the first batch there are none.
+    """
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{sink}/batch_id=-1")
+    log = spark.read.schema(schema.add("batch_id", "long")).parquet(sink)
     latest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
     return log.join(latest, [*key, "batch_id"], "left_semi").drop("batch_id")
 
 
 def material_count_updates(stream: DataFrame) -> DataFrame:
     """Running units per material key, in update mode."""
-    units = _units(stream).where(F.col("matname").isNotNull())
+    units = lower_headers(stream).where(F.col("matname").isNotNull())
     return (units.groupBy(material_key(F.col("matname")).alias("material_name"))
             .agg(F.count(F.lit(1)).alias("unit_count")))
 
@@ -73,9 +78,9 @@ def material_count_updates(stream: DataFrame) -> DataFrame:
 def stream_material_counts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Keep units per material current while export files arrive; return the current counts."""
     sink = f"{work_dir}/material_counts"
-    _run(material_count_updates(stream), f"{work_dir}/checkpoint/material_counts", "update",
-         _changelog_sink(sink))
-    return latest_rows(spark, sink, ["material_name"])
+    updates = material_count_updates(stream)
+    _run(updates, f"{work_dir}/checkpoint/material_counts", "update", _changelog_sink(sink))
+    return latest_rows(spark, sink, ["material_name"], updates.schema)
 
 
 def stream_low_stock(spark: SparkSession, stream: DataFrame, thresholds: DataFrame,
@@ -94,9 +99,10 @@ def stream_low_stock(spark: SparkSession, stream: DataFrame, thresholds: DataFra
                 .select("material_name", "unit_count", *extras,
                         order_now(F.col("unit_count"), F.col("min_stock")).alias("order_now")))
 
-    _run(material_count_updates(stream), f"{work_dir}/checkpoint/low_stock", "update",
-         _changelog_sink(sink, flag_reorders))
-    current = latest_rows(spark, sink, ["material_name"])
+    updates = material_count_updates(stream)
+    _run(updates, f"{work_dir}/checkpoint/low_stock", "update", _changelog_sink(sink, flag_reorders))
+    flagged = flag_reorders(spark.createDataFrame([], updates.schema))
+    current = latest_rows(spark, sink, ["material_name"], flagged.schema)
     return current.where(F.col("order_now"))
 
 
@@ -138,6 +144,6 @@ def export_rows_per_window(spark: SparkSession, stream: DataFrame, work_dir: str
                            minutes: int = 15) -> DataFrame:
     """Monitor the export feed: rows per window, late rows counted in their own window."""
     sink = f"{work_dir}/export_windows"
-    _run(export_window_updates(stream, minutes), f"{work_dir}/checkpoint/export_windows",
-         "update", _changelog_sink(sink))
-    return latest_rows(spark, sink, ["window_start"])
+    updates = export_window_updates(stream, minutes)
+    _run(updates, f"{work_dir}/checkpoint/export_windows", "update", _changelog_sink(sink))
+    return latest_rows(spark, sink, ["window_start"], updates.schema)

@@ -17,6 +17,8 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+               # Sorts spill in the tests as they do over large exports.
+               .config("spark.shuffle.spill.numElementsForceSpillThreshold", "2000")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

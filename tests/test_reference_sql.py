@@ -1,5 +1,6 @@
 """Every job with reference SQL returns exactly the rows DuckDB computes from the raw tables."""
 
+import inspect
 import os
 
 import pytest
@@ -19,7 +20,9 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
-    df = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name)
+    dated = {p: "2025-07-01" for p in ("as_of", "last") if p in inspect.signature(job).parameters}
+    df = job(spark, data_dir, **dated)
     columns, expected = duckdb_rows(data_dir, getattr(reference_sql, name.upper() + "_SQL"))
     assert df.columns == columns
     assert canonical(df.collect()) == canonical(expected)
