@@ -10,7 +10,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import new_work_folder
+from larder.session import stored
+
+__all__ = ["kept_in_worker", "small_batches", "stored", "table", "utf8"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,14 +26,10 @@ def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [v or b"" for v in values.cast(pa.large_binary()).to_pylist()]
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read back.
-
-    Later steps then read files instead of repeating the work, also after an executor is lost.
-    """
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches: their memory counts several times over in a task."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
 def kept_in_worker(key: str, make: Callable[[], Any]) -> Any:

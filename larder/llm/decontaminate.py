@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import utf8
+from larder.llm.common import small_batches, utf8
 
 K1, B = 1.2, 0.75
 # Items per block of the postings, and per index: longer item lists are searched in turns.
@@ -161,6 +161,7 @@ def contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
     left out. Texts that are null or empty contain nothing. Repeated document rows are each
     searched.
     """
+    small_batches(docs.sparkSession)
     def search(index: ItemIndex):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -183,6 +184,7 @@ def contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
 def without_items(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
                   index_items: int = INDEX_ITEMS) -> DataFrame:
     """The documents that contain none of the test items, with all their columns."""
+    small_batches(docs.sparkSession)
     def select(index: ItemIndex):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored, utf8
+from larder.llm.common import small_batches, stored, utf8
 from larder.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -69,6 +69,7 @@ def min_hashes(tokens: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_high`` and ``set_low`` (the set's 128-bit hash),
     ``bands``, and ``bits_high`` and ``bits_low`` (one bit per min-hash) of every document."""
+    small_batches(docs.sparkSession)
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids, bands, bits = [], [], [], []

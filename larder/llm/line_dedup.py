@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored, utf8
+from larder.llm.common import small_batches, stored, utf8
 
 MIN_CHARS = 10
 SHARD_KEYS = 500_000
@@ -142,6 +142,7 @@ def line_references(docs: DataFrame) -> DataFrame:
 
     Rows without a ``doc_id`` or text have none.
     """
+    small_batches(docs.sparkSession)
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [{k for k in map(line_key, text.split(b"\n")) if k} for text in utf8(batch)]

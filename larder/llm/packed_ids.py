@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import kept_in_worker, utf8
+from larder.llm.common import kept_in_worker, small_batches, utf8
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -111,6 +111,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
 
     A null text is empty; a null ``doc_id`` comes first; repeated rows are all written.
     """
+    small_batches(docs.sparkSession)
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
 

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import kept_in_worker
+from larder.llm.common import kept_in_worker, small_batches
 
 # How the rank files' vocabularies split text into pre-tokens.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -118,6 +118,7 @@ def text_pieces(docs: DataFrame, chunk_chars: int = CHUNK_CHARS,
 def encode(docs: DataFrame, tokenizer_dir: str | None = None, chunk_chars: int = CHUNK_CHARS,
            overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs``; a null or empty text has no ids."""
+    small_batches(docs.sparkSession)
     encoder = _encoder(read_ranks(tokenizer_dir))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
@@ -151,6 +152,7 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def token_lengths(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row; a null or empty text has 0."""
+    small_batches(docs.sparkSession)
     ranks = read_ranks(tokenizer_dir)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
