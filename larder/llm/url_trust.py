@@ -3,8 +3,8 @@
 Trust starts at hosts that the rules mostly allow and follows links: who is linked by trusted
 hosts is probably fine. Distrust starts at hosts that the rules mostly block and follows links
 backwards: who links to blocked hosts is probably no better. Both are personalised PageRank.
-A host is blocked if its distrust outweighs its trust and is more than its even share, that is,
-than if all distrust were spread evenly over the hosts.
+A host is blocked if its distrust outweighs its trust and is more than a quarter of an even share,
+that is, of what each host had if all distrust were spread evenly.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 DAMPING = 0.85
 STEPS = 12
 STEPS_PER_WRITE = 4
+MIN_DISTRUST = 0.25
 
 # The host of absolute links and of links that keep the page's scheme.
 _LINK = r"""(?i)href\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -112,7 +113,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     host, path = host_and_path(F.coalesce("url", F.lit("")))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), matching_rule(host, path, rules).alias("found"))
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    by_graph = F.when((distrust > trust) & (distrust > 1), "block").otherwise("allow")
+    by_graph = F.when((distrust > trust) & (distrust > MIN_DISTRUST), "block").otherwise("allow")
     return judged.join(host_trust(pages, rules), "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", by_graph).alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))
