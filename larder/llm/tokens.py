@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import kept_in_worker, small_batches
+from larder.llm.common import kept_in_worker, small_batches, stored
 
 # How the rank files' vocabularies split text into pre-tokens.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -176,8 +176,8 @@ def length_histogram(lengths: DataFrame, block: int = 1024) -> DataFrame:
     ``documents_beyond``. Lengths are summed in blocks, then the blocks, so no task sorts all.
     An empty corpus gives no rows.
     """
-    histogram = (lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
-                 .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+    counted = stored(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")), "lengths")
+    histogram = (counted.withColumn("tokens", F.col("n_tokens") * F.col("documents"))
                  .withColumn("block", F.floor(F.col("n_tokens") / block)))
     whole = Window.orderBy("block").rowsBetween(1, Window.unboundedFollowing)
     blocks = (histogram.groupBy("block")
