@@ -47,6 +47,20 @@ def group_detail(units: DataFrame, membership: DataFrame) -> DataFrame:
     return with_position(detail, ["group_name"], listing_order(detail.columns))
 
 
+def use_first(expiring: DataFrame, membership: DataFrame) -> DataFrame:
+    """Expiring units of each group with ``use_order``: 1 plus the group's units expiring earlier.
+
+    Units are counted per group and expiry first, so no group is ranked in one task.
+    """
+    listed = assign_groups(expiring, membership)
+    earlier = (Window.partitionBy("group_name").orderBy("expires_at")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    places = (listed.groupBy("group_name", "expires_at").agg(F.count(F.lit(1)).alias("_units"))
+              .select("group_name", "expires_at",
+                      (F.coalesce(F.sum("_units").over(earlier), F.lit(0)) + 1).alias("use_order")))
+    return listed.join(places, ["group_name", "expires_at"]).select(*listed.columns, "use_order")
+
+
 def only_expired(detail: DataFrame) -> DataFrame:
     """Units flagged expired."""
     return detail.where(F.col("expired") == "Yes")

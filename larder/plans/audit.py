@@ -170,6 +170,10 @@ class Audit:
         detail = groups.assign_groups(self.units, self.membership)
         return groups.stock_take_sample(detail, per_group, seed)
 
+    def expiring_soon_by_group(self, days: int = 30) -> DataFrame:
+        """Each group's units expiring within ``days`` days, to use soonest first."""
+        return groups.use_first(self.expiring_soon(days), stored(self.membership, "membership"))
+
     def group_overlap(self) -> DataFrame:
         """Pairs of groups sharing members and how many they share."""
         return graph.group_overlap(self.membership)

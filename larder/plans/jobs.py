@@ -212,6 +212,14 @@ def expiring_soon(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     return Audit.from_folder(spark, data_dir, as_of).expiring_soon(days)
 
 
+def expiring_soon_by_group(spark: SparkSession, data_dir: str, as_of: AsOf = None, days: int = 30,
+                           output_root: str | None = None) -> DataFrame:
+    """Write each group's use-first list: units expiring within ``days`` days, soonest first."""
+    audit = Audit.from_folder(spark, data_dir, as_of)
+    listed = audit.expiring_soon_by_group(days).orderBy("group_name", "use_order")
+    return _stored(audit, listed, "expiring_soon_by_group", output_root, per_group=True)
+
+
 def material_audit_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """One line per material combining the audit's findings."""
     return Audit.from_folder(spark, data_dir, as_of).material_audit_summary()

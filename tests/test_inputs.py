@@ -1,5 +1,6 @@
 """Inputs as spreadsheets leave them: headers, short rows, dates, and what reports must keep."""
 
+import datetime
 import glob
 import os
 
@@ -90,3 +91,15 @@ def test_an_empty_feed_gives_no_counts(spark, scratch_dir):
     feed = spark.readStream.schema("matname string").parquet(f"{scratch_dir}/feed")
     counts = live.stream_material_counts(spark, feed, f"{scratch_dir}/work")
     assert counts.columns == ["material_name", "unit_count"] and counts.isEmpty()
+
+
+def test_use_first_lists_rank_each_group_by_expiry(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    listed = jobs.expiring_soon_by_group(spark, data_dir, "2025-07-01").collect()
+    detail = jobs.group_detail(spark, data_dir, "2025-07-01").where(
+        "expires_at >= timestamp_ntz'2025-07-01' and expires_at < timestamp_ntz'2025-07-31'").collect()
+    assert listed
+    assert sorted(map(str, (r[:-2] for r in listed))) == sorted(str(tuple(v for k, v in r.asDict().items() if k != "position")) for r in detail)
+    for row in listed:
+        assert row.use_order == 1 + sum(r.group_name == row.group_name and r.expires_at < row.expires_at for r in detail)
+        assert row.days_left == (row.expires_at.date() - datetime.date(2025, 7, 1)).days
