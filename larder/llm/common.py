@@ -26,9 +26,9 @@ def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [v or b"" for v in values.cast(pa.large_binary()).to_pylist()]
 
 
-def small_batches(spark: SparkSession) -> None:
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand texts to Python in small batches: their memory counts several times over in a task."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 

@@ -11,14 +11,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import kept_in_worker, small_batches, utf8
+from larder.llm.common import kept_in_worker, small_batches
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -35,19 +37,18 @@ def pack(ids: np.ndarray) -> bytes:
     if not n:
         return b""
     padded = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
-    bits = np.zeros(len(padded), np.uint8)
-    for width in WIDTHS[:-1]:
-        bits[padded >= np.uint64(1) << np.uint64(width)] = width + 1
+    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
     # The widest of the next 1, 2, 4, ... ids gives, by overlap, that of any count of ids.
     widest = [bits]
     while 2 ** len(widest) <= COUNTS[0]:
         half = 2 ** (len(widest) - 1)
         widest.append(np.maximum(widest[-1][:-half], widest[-1][half:]))
-    best = np.full(n, len(COUNTS) - 1, np.uint8)
-    for k in range(len(COUNTS) - 2, -1, -1):
-        power = int(COUNTS[k]).bit_length() - 1
-        rest = COUNTS[k] - 2 ** power
-        best[np.maximum(widest[power][:n], widest[power][rest:rest + n]) <= WIDTHS[k]] = k
+    # Where one count fits, all smaller ones do: the best selector is the number of misfits.
+    best = np.zeros(n, np.uint8)
+    for count, width in zip(COUNTS[:-1].tolist(), WIDTHS[:-1], strict=True):
+        power = count.bit_length() - 1
+        rest = count - 2 ** power
+        best += np.maximum(widest[power][:n], widest[power][rest:rest + n]) > width
     steps, starts, at = COUNTS[best].tolist(), [], 0
     while at < n:
         starts.append(at)
@@ -84,26 +85,52 @@ class WordEncoder:
     memory for words is emptied once it holds over ``most_words``.
     """
 
-    # No token crosses from an ASCII letter to a mark: parting them makes fewer distinct words.
-    PARTED = re.compile(rb"(?<=[a-z])(?=[.,;:!?)*#$%&|])")
+    # Lower-case letters that need no normalisation. A run of them is one piece for the merges.
+    LETTERS = "a-zß-öø-ÿ"
+    PLAIN = re.compile(f"[{LETTERS}]+")
 
-    def __init__(self, vocabulary: str, most_words: int = 300_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.most_words, self.ids = most_words, {}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text. A-Z are lower-cased first, as the vocabulary does."""
-        if len(self.ids) > self.most_words:
-            self.ids = {}
-        split = [self.PARTED.sub(b" ", text.lower()).split() for text in texts]
-        new = list(set().union(*split).difference(self.ids))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.ids.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
+        self.merges = self.tokenizer.model
+        # The vocabulary spells bytes as characters.
+        self.spelling = {k: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(k))[0][0]
+                         for k in range(256) if self.PLAIN.fullmatch(chr(k))}
+        self.most_words = most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        """Word k of ``rows`` has the ids from ``starts[k]`` to ``starts[k + 1]``."""
+        self.rows, self.ids, self.starts = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; those of plain letters skip all steps before the merges."""
+        found = [[t.id for t in self.merges.tokenize(w.translate(self.spelling))] if self.PLAIN.fullmatch(w)
+                 else self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        if len(self.rows) > self.most_words:
+            self._forget()
+        # A-Z are lower-cased first, as the vocabulary does: that makes fewer distinct words.
+        lower = pc.ascii_lower(pc.fill_null(texts, ""))
+        # No token crosses from a letter to a mark either.
+        parted = pc.replace_substring_regex(lower, f"([{self.LETTERS}])([.,;:!?)*#$%&|])", r"\1 \2")
+        split = pc.split_pattern(pc.replace_substring(parted, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn([w for w in words if w not in self.rows])
+        row = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        sizes = self.starts[row + 1] - self.starts[row]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.starts[row] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum(split.value_lengths().to_numpy())])[:-1]
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> None:
@@ -111,7 +138,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
 
     A null text is empty; a null ``doc_id`` comes first; repeated rows are all written.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, rows=5000)
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
 
@@ -128,15 +155,13 @@ def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
                            ("ends", pa.list_(pa.int64())), ("words", pa.binary())]))
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                some = batch.slice(start, 200)
-                for key, found in zip(some.column("doc_id").to_pylist(), encoder.encode(utf8(some)), strict=True):
-                    keys.append(key)
-                    ids.append(np.append(found, np.uint32(END_ID)))
-                    size += len(ids[-1])
-                    if size >= BLOCK_IDS:
-                        yield row()
-                        block, keys, ids, size = block + 1, [], [], 0
+            for key, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                keys.append(key)
+                ids.append(np.append(found, np.uint32(END_ID)))
+                size += len(ids[-1])
+                if size >= BLOCK_IDS:
+                    yield row()
+                    block, keys, ids, size = block + 1, [], [], 0
         if keys:
             yield row()
 
