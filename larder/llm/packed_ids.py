@@ -82,19 +82,22 @@ class WordEncoder:
     """Encodes with a vocabulary that never joins tokens across white space.
 
     So a text's ids are its words' ids in a row, and each distinct word is encoded once. The
-    memory for words is emptied once it holds over ``most_words``.
+    memory for words is emptied once it holds over ``most_words``. Texts with separate accents are
+    encoded whole.
     """
 
     # Lower-case letters that need no normalisation. A run of them is one piece for the merges.
     LETTERS = "a-zß-öø-ÿ"
     PLAIN = re.compile(f"[{LETTERS}]+")
+    # Accents written as characters of their own: some join upper-case letters only.
+    ACCENTS = "[\u0300-\u036f]"
 
-    def __init__(self, vocabulary: str, most_words: int = 1_000_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = 500_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.merges = self.tokenizer.model
         # The vocabulary spells bytes as characters.
         self.spelling = {k: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(k))[0][0]
@@ -116,6 +119,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.ACCENTS), False)
+        found = self._encode_words(pc.if_else(whole, "", texts))
+        for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+        return found
+
+    def _encode_words(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self.rows) > self.most_words:
             self._forget()
         # A-Z are lower-cased first, as the vocabulary does: that makes fewer distinct words.
@@ -138,7 +148,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
 
     A null text is empty; a null ``doc_id`` comes first; repeated rows are all written.
     """
-    small_batches(docs.sparkSession, rows=5000)
+    small_batches(docs.sparkSession)
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
 

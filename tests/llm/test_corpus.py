@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,11 @@ def test_packed_ids_return_whole_and_in_order(spark, docs, rows, scratch_dir):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, packed_ids.END_ID]
         assert (row.doc_id, row.block_start + row.offset, row.ids) == (doc_id, at, ids)
         at += len(ids)
+    encoder = packed_ids.WordEncoder(tokenizer.to_str())
+    tokenizer.encode_special_tokens = True
+    odd = [None, "", "J\u030c x", "A\u0301.b", "<|endoftext|>", "Don't *stop*\tnow\u00a0É1 23"]
+    for text, ids in zip(odd, encoder.encode(pa.array(odd)), strict=True):
+        assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
     wide = np.random.default_rng(3).integers(0, 2 ** 59, 500) >> np.random.default_rng(4).integers(0, 59, 500)
     assert (packed_ids.unpack(packed_ids.pack(wide), 500) == wide).all()
 
