@@ -33,7 +33,8 @@ PERCENT = 80
 BANDS, ROWS = 40, 4
 # Agreeing sketch bits of two sets, from 64 (nothing in common) to 128 (equal): at 0.45.
 SIMILAR_BITS = 93
-BLOCK = 1000
+# Sets, and shingles in them, that a task compares at once with as many others.
+BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
 
 _RANDOM = np.random.default_rng(7)
 _XOR = _RANDOM.integers(0, 2 ** 32, BANDS * ROWS, np.uint32)
@@ -174,8 +175,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .dropDuplicates(key), "distinct-sets")
     families = stored(_similar_groups(sets), "families")
 
-    # A family of up to BLOCK sets is compared at once; a larger one by pairs of its blocks.
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # A family that fits into one block is compared at once; a larger one by pairs of its blocks.
+    sizes = families.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("family").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
