@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,20 +77,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "packed-ids")
     packed_ids.write_packed(table(spark, data_dir, "documents"), path)
 
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, sizes = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
-            ends = np.cumsum(sizes)
-            sums = [zlib.crc32(flat[e - n:e].tobytes()) for e, n in zip(ends, sizes, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())],
-                names=[*batch.schema.names[:-1], "n_tokens", "ids_crc32"])
-
-    read = packed_ids.read_packed(spark, path).mapInArrow(
-        check, "part int, block int, offset long, doc_id long, n_tokens long, ids_crc32 long")
+    read = packed_ids.read_packed(spark, path, as_bytes=True)
     return (read.join(packed_ids.block_starts(spark, path), ["part", "block"])
-            .select("doc_id", (F.col("block_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"))
+            .select("doc_id", (F.col("block_start") + F.col("offset")).alias("start"),
+                    (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
 
 
 def context_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

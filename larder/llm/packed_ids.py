@@ -92,7 +92,7 @@ class WordEncoder:
     # Accents written as characters of their own: some join upper-case letters only.
     ACCENTS = "[\u0300-\u036f]"
 
-    def __init__(self, vocabulary: str, most_words: int = 500_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -184,22 +184,29 @@ def write_packed(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
      .sortWithinPartitions("doc_id").mapInArrow(blocks, FILE_SCHEMA).write.parquet(path))
 
 
-def read_packed(spark: SparkSession, path: str) -> DataFrame:
-    """``part``, ``block``, ``doc_id``, ``ids`` and ``offset`` (ids before it in its block) of
-    every document in packed files."""
+def read_packed(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """``part``, ``block``, ``offset`` (ids before it in its block), ``doc_id`` and ``ids`` of
+    every document in packed files.
+
+    With ``as_bytes``, ids are one binary value of little-endian 32-bit integers instead of an array.
+    """
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 part, block, keys, ends, words = (c[row].as_py() for c in batch.columns)
-                ids = unpack(words, ends[-1]).astype(np.int32)
+                flat, starts = unpack(words, ends[-1]).astype("<i4"), np.array([0, *ends], np.int32)
+                if as_bytes:
+                    ids = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(4 * starts), pa.py_buffer(flat)])
+                else:
+                    ids = pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part] * len(keys), pa.int32()), pa.array([block] * len(keys), pa.int32()),
-                     pa.array([0, *ends[:-1]], pa.int64()), pa.array(keys, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids, pa.int32()))],
+                     pa.array(starts[:-1], pa.int64()), pa.array(keys, pa.int64()), ids],
                     names=["part", "block", "offset", "doc_id", "ids"])
 
+    ids_type = "binary" if as_bytes else "array<int>"
     return (spark.read.schema(FILE_SCHEMA).parquet(path)
-            .mapInArrow(documents, "part int, block int, offset long, doc_id long, ids array<int>"))
+            .mapInArrow(documents, f"part int, block int, offset long, doc_id long, ids {ids_type}"))
 
 
 def block_starts(spark: SparkSession, path: str) -> DataFrame:
