@@ -77,10 +77,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "packed-ids")
     packed_ids.write_packed(table(spark, data_dir, "documents"), path)
 
-    read = packed_ids.read_packed(spark, path, as_bytes=True)
+    read = packed_ids.read_packed(spark, path, as_bytes=True).select(
+        "part", "block", "offset", "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
     return (read.join(packed_ids.block_starts(spark, path), ["part", "block"])
-            .select("doc_id", (F.col("block_start") + F.col("offset")).alias("start"),
-                    (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
+            .select("doc_id", (F.col("block_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def context_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
