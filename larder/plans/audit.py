@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import to_date_value
-from larder.operators import graph, groups, quality, reconcile, site
+from larder.operators import graph, groups, orders, quality, reconcile, site
 from larder.sources.ingest import (
     group_names,
     header_check,
@@ -204,6 +204,18 @@ class Audit:
         """Materials to reorder with the suppliers of their units in stock."""
         return site.purchase_list_by_supplier(self.low_stock(), self.named_units)
 
+    def purchase_orders(self, offers: DataFrame) -> DataFrame:
+        """Materials to reorder with quantity and cost, each from its preferred supplier."""
+        return orders.purchase_orders(self.low_stock(), offers)
+
+    def group_reorder_value(self, offers: DataFrame) -> DataFrame:
+        """Per group, how many units to order and what they cost."""
+        return orders.group_reorder_value(self.group_low_stock(), self.purchase_orders(offers))
+
+    def expiry_shortage_forecast(self) -> DataFrame:
+        """The day on which expiry alone brings each material down to its minimum."""
+        return orders.expiry_shortage_forecast(self.stock_count(), self.named_units, self.as_of)
+
     def site_expired_units(self) -> DataFrame:
         """Every expired unit on site."""
         return site.expired_units(self.units)

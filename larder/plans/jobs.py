@@ -17,8 +17,8 @@ from larder.plans.audit import Audit
 from larder.plans.sinks import read_report, write_group_report, write_report
 from larder.session import new_work_folder
 from larder.sources.ingest import header_check
-from larder.sources.readers import (GROUP_TABLE, STOCK_TABLE, read_table, table_headers,
-                                    table_path)
+from larder.sources.readers import (GROUP_TABLE, OFFER_TABLE, STOCK_TABLE, read_table,
+                                    table_headers, table_path)
 from larder.streaming import live
 
 AsOf = str | dt.date | None
@@ -191,6 +191,20 @@ def purchase_list_by_supplier(spark: SparkSession, data_dir: str, as_of: AsOf =
     return Audit.from_folder(spark, data_dir, as_of).purchase_list_by_supplier()
 
 
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, OFFER_TABLE))
+
+
+def group_reorder_value(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per group, units to order for materials at or below their minimum, and their cost."""
+    return Audit.from_folder(spark, data_dir, as_of).group_reorder_value(_offers(spark, data_dir))
+
+
+def expiry_shortage_forecast(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """When expiry alone will leave each material at or below its minimum stock."""
+    return Audit.from_folder(spark, data_dir, as_of).expiry_shortage_forecast()
+
+
 def site_expired_units(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Every expired unit on site."""
     return Audit.from_folder(spark, data_dir, as_of).site_expired_units()
@@ -335,6 +349,13 @@ def reorder_run(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     return runs.reorder_run(audit, _root(spark, output_root, "audit"))
 
 
+def purchase_order_run(spark: SparkSession, data_dir: str, as_of: AsOf = None,
+                       output_root: str | None = None) -> DataFrame:
+    """Write priced purchase orders per supplier and return all their lines."""
+    audit = Audit.from_folder(spark, data_dir, as_of)
+    return runs.purchase_order_run(audit, _offers(spark, data_dir), _root(spark, output_root, "orders"))
+
+
 def report_csv_round_trip(spark: SparkSession, data_dir: str, as_of: AsOf = None,
                           output_root: str | None = None) -> DataFrame:
     """Write the group detail as Latin-1 CSV per group and return it as read back."""

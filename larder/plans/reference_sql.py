@@ -265,6 +265,42 @@ WITH spellings AS (
 SELECT location, normalised, units FROM spellings
 WHERE normalised IN (SELECT normalised FROM spellings GROUP BY normalised HAVING count(*) > 1)"""
 
+_ORDERS = """
+SELECT q.material_name, o.supplier_code, q.quantity, o.unit_cost, q.quantity * o.unit_cost AS line_cost
+FROM (SELECT material_name, max(reorder_qty) AS quantity FROM stock_count WHERE order_now
+      GROUP BY material_name) q
+LEFT JOIN (SELECT lower(material_name) AS material_name, supplier_code, unit_cost,
+                  row_number() OVER (PARTITION BY lower(material_name)
+                                     ORDER BY preference NULLS LAST, unit_cost, supplier_code) AS choice
+           FROM supplier_offers WHERE unit_cost IS NOT NULL AND NOT isnan(unit_cost)) o
+ON o.material_name = q.material_name AND o.choice = 1"""
+
+PURCHASE_ORDER_RUN_SQL = _with(_ORDERS)
+
+GROUP_REORDER_VALUE_SQL = _with(f"""
+SELECT m.group_name, count(*) AS materials, sum(coalesce(o.quantity, 0))::BIGINT AS units_to_order,
+       sum(coalesce(o.line_cost, 0)) AS order_value,
+       count(*) FILTER (WHERE o.line_cost IS NULL) AS unpriced_materials
+FROM membership m JOIN ({_ORDERS}) o ON m.material_name = o.material_name
+GROUP BY m.group_name""")
+
+# Tries each material's days after an expiry, and the audit date, one by one.
+EXPIRY_SHORTAGE_FORECAST_SQL = _with("""
+, days AS (
+    SELECT DISTINCT material_name, greatest(expires_at::DATE + 1, as_of) AS day FROM flagged_units, params
+    WHERE expires_at IS NOT NULL
+    UNION SELECT material_name, as_of FROM counts, params),
+unexpired AS (
+    SELECT d.material_name, d.day, count(u.material_name) AS units
+    FROM days d LEFT JOIN flagged_units u
+    ON u.material_name = d.material_name AND (u.expires_at IS NULL OR u.expires_at >= d.day)
+    GROUP BY d.material_name, d.day)
+SELECT s.material_name, s.unit_count, s.min_stock, now.units AS unexpired_units,
+       (SELECT min(e.day) FROM unexpired e
+        WHERE e.material_name = s.material_name AND e.units <= s.min_stock) AS shortage_date
+FROM stock_count s JOIN params p ON true
+JOIN unexpired now ON now.material_name = s.material_name AND now.day = p.as_of""")
+
 GROUP_DISPOSAL_SUMMARY_SQL = _with("""
 SELECT group_name, material_name, count(*) FILTER (WHERE expired = 'Yes') AS expired_units,
        count(*) AS unit_count, count(*) - count(*) FILTER (WHERE expired = 'Yes') AS remaining

@@ -147,6 +147,20 @@ def reorder_run(audit: Audit, output_root: str, fmt: str = "parquet") -> DataFra
     return read_report(audit.spark, path, count.schema, fmt).withColumn("low", F.col("order_now"))
 
 
+def purchase_order_run(audit: Audit, offers: DataFrame, output_root: str, fmt: str = "parquet") -> DataFrame:
+    """Write one order per supplier, and apart from them what can't be ordered yet.
+
+    That list holds the materials without an offer or a quantity. Returns all stored lines.
+    """
+    lines = audit.purchase_orders(offers)
+    ready = F.col("supplier_code").isNotNull() & F.col("quantity").isNotNull()
+    orders = (lines.where(ready).withColumn("supplier", F.col("supplier_code"))
+              .orderBy("supplier", "material_name"))
+    paths = [write_group_report(orders, output_root, "purchase_orders", audit.as_of, fmt, by="supplier"),
+             write_report(lines.where(~ready).orderBy("material_name"), output_root, "not_orderable", audit.as_of, fmt)]
+    return _union([read_report(audit.spark, path, lines.schema, fmt).select(*lines.columns) for path in paths])
+
+
 def report_csv_round_trip(audit: Audit, output_root: str) -> DataFrame:
     """Write the group detail as Latin-1 CSV per group and read it back with its schema."""
     detail = audit.detail()

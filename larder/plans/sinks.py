@@ -63,21 +63,22 @@ def _writer(df: DataFrame, fmt: str):
 
 
 def write_group_report(df: DataFrame, root: str, report: str, as_of: str | dt.date,
-                       fmt: str = "parquet") -> str:
+                       fmt: str = "parquet", by: str = "group_name") -> str:
     """Write a per-group report, one folder per group, keeping the rows' current order.
 
     ``df`` should already be ordered by ``group_name`` and its report order (for instance by
     ``orderBy``, which range-partitions it). Each task then writes its contiguous slice of
     groups one file per group, file names follow the range order, and a large group spreads
     over several tasks instead of one. Rows with a ``position`` or ``use_order`` are put in that order first:
-    the writer would sort them by group alone, which mixes them once the sort spills.
+    the writer would sort them by group alone, which mixes them once the sort spills. ``by`` names
+    another column to make folders by.
     """
     path = report_path(root, report, as_of)
     df = _latin1(df) if fmt == "csv" else df
     place = [c for c in ("position", "use_order") if c in df.columns]
     if place:
-        df = df.sortWithinPartitions("group_name", *place)
-    _writer(df, fmt).partitionBy("group_name").save(path)
+        df = df.sortWithinPartitions(by, *place)
+    _writer(df, fmt).partitionBy(by).save(path)
     return path
 
 

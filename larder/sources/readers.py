@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 STOCK_TABLE = "stock_export"
 GROUP_TABLE = "group_sheet"
 THRESHOLD_TABLE = "min_stock"
+# What suppliers charge, for the reports that price orders.
+OFFER_TABLE = "supplier_offers"
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",

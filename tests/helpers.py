@@ -23,7 +23,7 @@ def canonical(rows):
 
 def duckdb_rows(data_dir, sql):
     con = duckdb.connect()
-    for table in ("stock_export", "group_sheet", "min_stock"):
+    for table in ("stock_export", "group_sheet", "min_stock", "supplier_offers"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     result = con.execute(sql)
     return [c[0] for c in result.description], result.fetchall()
