@@ -3,8 +3,9 @@
 The test items are indexed by word. Every text is cut into overlapping passages, long enough
 that each item lies in one whole, and every passage is a query that retrieves all items it
 matches well. Scores are BM25 shares: 1 means that the passage has all of an item's words, each
-weighted by how rare it is among the items. A hit counts once both the item's question (all but
-its last sentence) and its answer (the last sentence) are found in the text, word for word.
+weighted by how rare it is among the items. A hit counts if both the item's question (all but
+its last sentence) and its answer (the last sentence) are found in the passage, word for word. Each
+passage that matches an item well is checked for that: the best match may end before the answer.
 
 Retrieval is exact: a passage skips a block of items only if the block's best shares of its words
 add up to less than the threshold.
@@ -100,9 +101,9 @@ class ItemIndex:
                 block_best[numbers[w], block] = max(block_best[numbers[w], block], score / total)
         return cls(ids, parts, numbers, dict(postings), block_best, max(map(len, texts), default=0))
 
-    def search(self, words: list[bytes], threshold: float, stride: int) -> dict[int, tuple[float, int]]:
-        """Places of all items that some passage matches with ``threshold`` or more: the best
-        score, and where its passage starts. Passages start every ``stride`` words."""
+    def search(self, words: list[bytes], threshold: float, stride: int) -> dict[int, list[tuple[float, int]]]:
+        """Places of all items that some passage matches with ``threshold`` or more: the score and
+        start of every such passage. Passages start every ``stride`` words."""
         other, size = len(self.words), self.longest + stride
         numbers = np.fromiter(map(self.words.get, words, repeat(other)), np.int64, len(words))
         passages = max(1, -(-(len(words) - self.longest) // stride))
@@ -110,7 +111,7 @@ class ItemIndex:
         padded[:len(numbers)] = numbers[:len(padded)]
         queries = np.sort(np.lib.stride_tricks.sliding_window_view(padded, size)[::stride], axis=1)
         queries[:, 1:][queries[:, 1:] == queries[:, :-1]] = other  # each word once
-        found: dict[int, tuple[float, int]] = {}
+        found: dict[int, list[tuple[float, int]]] = defaultdict(list)
         for start in range(0, passages, 64):
             some = queries[start:start + 64]
             reach = self.block_best[some].sum(axis=1)
@@ -120,22 +121,25 @@ class ItemIndex:
                     for place, score in self.postings.get((number, block), ()):
                         scores[place] += score
                 for place, score in scores.items():
-                    if score >= threshold and score > found.get(place, (0, 0))[0]:
-                        found[place] = score, (start + int(row)) * stride
+                    if score >= threshold:
+                        found[place].append((score, (start + int(row)) * stride))
         return found
 
 
 def find_items(text: bytes, index: ItemIndex, limits: Limits) -> list[tuple[int, float, float, float]]:
-    """(item id, best score, question share, answer share) of every item that ``text`` contains."""
+    """(item id, score, question share, answer share) of every item that ``text`` contains, from
+    the best passage that has both question and answer."""
     words = words_of(text)
     if not words or not index.ids:
         return []
     hits = []
-    for place, (score, start) in index.search(words, limits.min_score, limits.stride).items():
-        own = _shingles(words[start:start + index.longest + limits.stride], limits.shingle_words)
-        shares = [len(part & own) / len(part) if part else 1.0 for part in index.parts[place]]
-        if shares[0] >= limits.min_question and shares[1] >= limits.min_answer:
-            hits.append((index.ids[place], score, *shares))
+    for place, passages in index.search(words, limits.min_score, limits.stride).items():
+        for score, start in sorted(passages, key=lambda p: (-p[0], p[1])):
+            own = _shingles(words[start:start + index.longest + limits.stride], limits.shingle_words)
+            shares = [len(part & own) / len(part) if part else 1.0 for part in index.parts[place]]
+            if shares[0] >= limits.min_question and shares[1] >= limits.min_answer:
+                hits.append((index.ids[place], score, *shares))
+                break
     return sorted(hits)
 
 

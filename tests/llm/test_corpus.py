@@ -191,6 +191,19 @@ def test_benchmark_items_are_found_and_others_left_alone(spark, rows):
     assert decontaminate.without_items(frame, bench).where("doc_id < 100").isEmpty()
 
 
+def test_items_are_found_after_passages_with_their_words_only():
+    # The item and the texts are made up for the test. The answer repeats words of the question.
+    rng = random.Random(4)
+    question = " ".join(f"{a}{b}" for a in "klmnp" for b in ("ora", "ibe", "une", "ast"))
+    item = f"{question}. nora kibe last mune pora."
+    limits = decontaminate.Limits()
+    index = decontaminate.ItemIndex.build([(7, item.encode()), (8, _prose(rng, 40).encode())], limits)
+    for before in range(0, 130):
+        for first in ("", f"{question} {_prose(rng, 200)} "):
+            text = f"{_prose(rng, before)} {first}{item} {_prose(rng, 150)}"
+            assert [hit[0] for hit in decontaminate.find_items(text.encode(), index, limits)] == [7], (before, first)
+
+
 def test_rules_and_links_judge_urls(spark):
     # The hosts are made up for the test.
     pages = [(1, "https://a.NET/x", None), (2, "https://b.example.net/en/1?q", None), (3, "no address", None), (4, None, None),
