@@ -4,8 +4,9 @@ Documents with equal shingle sets become one. The rest are partitioned into grou
 documents, and only within groups are sets compared:
 
 1. Each set gets 160 min-hashes in 40 bands of 4. Two sets at the threshold agree on some band
-   except once in 10^9; such sets are tied to the first and the last set of the band, if a
-   128-bit sketch finds them similar too. Tied sets form a group, large ones in several blocks.
+   except once in 10^9; such sets are tied if a 128-bit sketch finds them similar too: first each
+   set with the first of its band, then those that differ from it with all others of the band.
+   Tied sets form a group, large ones in several blocks.
 2. A group is a matrix of tokens (shingles) by documents. Its token union bounds how much any
    document can share with the others: one that shares too little with all of them together is
    never compared. For the documents left, one matrix product gives all overlaps, exactly.
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import small_batches, stored, utf8
@@ -96,20 +97,66 @@ def sketches(docs: DataFrame) -> DataFrame:
                 "bits_high long, bits_low long")
 
 
+def _sketch_ties(ids: np.ndarray, high: np.ndarray, low: np.ndarray) -> list[tuple[int, int]]:
+    """Ties that connect all sets with similar sketches: at most one per set, not one per pair."""
+    ties, left = [], np.arange(len(ids))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            k = reached.pop()
+            near = np.bitwise_count(high[left] ^ high[k]) + np.bitwise_count(low[left] ^ low[k]) <= 128 - SIMILAR_BITS
+            if near.any():
+                ties += [(a, int(ids[k])) for a in ids[left[near]].tolist()]
+                reached += left[near].tolist()
+                left = left[~near]
+    return ties
+
+
+def _ties_in_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        members = batch.column("members")
+        ends = np.cumsum([0, *members.value_lengths().to_pylist()])
+        ids, high, low = (c.to_numpy() for c in members.flatten().flatten())
+        high, low = high.view(np.uint64), low.view(np.uint64)
+        ties = {t for a, b in zip(ends[:-1], ends[1:], strict=True) for t in _sketch_ties(ids[a:b], high[a:b], low[a:b])}
+        yield pa.RecordBatch.from_arrays([pa.array([t[k] for t in ties], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
 def _similar_groups(sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``family`` of the sets that have a similar one."""
     buckets = sets.select("doc_id", F.explode("bands").alias("band"))
-    ends = (buckets.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last"))
-    ties = (buckets.join(ends, "band")
-            .select("doc_id", F.explode(F.array("first", "last")).alias("end"))
-            .where("doc_id != end").distinct())
+    firsts = (buckets.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last").drop("last"))
     bits = sets.select("doc_id", "bits_high", "bits_low")
-    other = bits.select(F.col("doc_id").alias("end"), F.col("bits_high").alias("h"), F.col("bits_low").alias("l"))
+    other = bits.select(F.col("doc_id").alias("first"), F.col("bits_high").alias("h"), F.col("bits_low").alias("l"))
     differing = (F.bit_count(F.col("bits_high").bitwiseXOR(F.col("h")))
                  + F.bit_count(F.col("bits_low").bitwiseXOR(F.col("l"))))
-    similar = ties.join(bits, "doc_id").join(other, "end").where(differing <= 128 - SIMILAR_BITS)
-    return (connected_components(similar.select(F.col("doc_id").alias("a"), F.col("end").alias("b")))
+    members = stored(buckets.join(firsts, "band").join(bits, "doc_id").join(other, "first")
+                     .select("band", "doc_id", "first", "bits_high", "bits_low",
+                             (differing <= 128 - SIMILAR_BITS).alias("tied")), "band-members")
+    ties = members.where("tied and doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+
+    # Sets unlike their band's first meet every set of the band, block by block.
+    def blocks(n: Column) -> Column:
+        return F.ceil(n / BLOCK).cast("int")
+
+    sizes = stored(members.groupBy("band").agg(blocks(F.count(F.lit(1))).alias("blocks"), F.count(F.lit(1)).alias("n"),
+                                               blocks(F.count_if(~F.col("tied"))).alias("unlike_blocks"))
+                   .where("n > 2 and unlike_blocks > 0").drop("n"), "mixed-bands")
+    mixed = members.join(sizes, "band")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    member = F.struct("doc_id", "bits_high", "bits_low").alias("member")
+    met = (mixed.select("band", own("blocks").alias("i"), every("unlike_blocks").alias("j"), member)
+           .unionByName(mixed.where("not tied").select("band", every("blocks").alias("i"), own("unlike_blocks").alias("j"), member))
+           .groupBy("band", "i", "j").agg(F.collect_list("member").alias("members")))
+    ties = ties.unionByName(met.select("members").mapInArrow(_ties_in_bands, "a long, b long"))
+    return (connected_components(ties)
             .select(F.col("node").alias("doc_id"), F.col("component").alias("family")))
 
 

@@ -124,6 +124,18 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert {r.doc_id for r in jaccard_join.one_of_each(docs).collect()} == set(component.values())
 
 
+def test_similar_sets_meet_in_bands_full_of_others(spark):
+    # Sketches are random, so unlike each other, but for pairs that differ in one bit.
+    bits = np.random.default_rng(6).integers(-2 ** 63, 2 ** 63, (2400, 2))
+    pairs = [(2, 3), (700, 1900), (0, 2399), (5, 2398)]
+    for a, b in pairs:
+        bits[b] = bits[a] ^ [1, 0]
+    sets = [(k, [1], *map(int, b)) for k, b in enumerate(bits)] + [(3000 + k, [2], k % 2 - 1, k % 2 - 1) for k in range(4)]
+    frame = spark.createDataFrame(sets, "doc_id long, bands array<long>, bits_high long, bits_low long")
+    found = {r.doc_id: r.family for r in jaccard_join._similar_groups(frame).collect()}
+    assert found == {d: a for a, b in [*pairs, (3000, 3002), (3001, 3003)] for d in (a, b)}
+
+
 def test_components_of_a_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 91)], "a long, b long")
     assert {r.node: r.component for r in connected_components(path).collect()} == {**dict.fromkeys(range(41), 0), 90: 90, 91: 90}
