@@ -74,6 +74,18 @@ def test_rules_keep_prose_and_reject_symbol_lists(spark):
     assert {r.doc_id for r in quality.keep_good(frame).collect()} == set(range(40))
 
 
+def test_rules_keep_prose_in_rare_languages(spark):
+    rng = random.Random(3)
+    greek = str.maketrans("abdefghinorstwy", "αβδεφγηινορστωυ")
+    texts = [(k, _prose(rng, 300), "en") for k in range(20)]
+    texts += [(100 + k, _prose(rng, 300).translate(greek), "el") for k in range(5)]
+    # Many languages, the last of them far from all others.
+    texts += [(1000 + k, _prose(rng, 2100), f"x{k}") for k in range(205)]
+    texts += [(2000, _prose(rng, 2050).translate(greek), "grc")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(frame).collect()} == {t[0] for t in texts}
+
+
 def _line_dedup(rows):
     def key(line):
         line = re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line)
