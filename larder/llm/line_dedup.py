@@ -104,7 +104,11 @@ def may_hold(filters: list[np.ndarray], high: np.ndarray, low: np.ndarray) -> np
 
 
 def remove_keys(filters: list[np.ndarray], high: np.ndarray, low: np.ndarray) -> list[np.ndarray]:
-    """Filters without the given keys, all of which must have been added before."""
+    """Filters without the given keys, all of which must have been added before.
+
+    Sure to leave all other keys only in a single filter: of several, an earlier one may hold
+    another key with the same fingerprint, which is then taken for the given one.
+    """
     filters = [f.copy() for f in filters]
     for k in range(len(high)):
         key = slice(k, k + 1)
@@ -193,7 +197,17 @@ class LineIndex:
         repeated = stored(reference_counts(references), "repeated-lines")
         new = repeated.join(self.repeated, _KEY, "left_anti")
         gone = self.repeated.join(repeated, _KEY, "left_anti")
-        return LineIndex(references, repeated, _changed(self.filters, new, gone, self.shards), self.shards)
+        # Which of several filters holds a key isn't known, so such shards are filled anew.
+        several = self.filters.where(F.size("filters") > 1).select("shard")
+        anew = stored(gone.select(_shard(self.shards)).distinct().join(several, "shard"), "refilled-shards")
+
+        def keys(found: DataFrame, how: str) -> DataFrame:
+            return found.select(_shard(self.shards), *_KEY).join(anew, "shard", how).select(*_KEY)
+
+        filters = _changed(self.filters.join(anew, "shard", "left_anti"),
+                           keys(new, "left_anti").unionByName(keys(repeated, "left_semi")),
+                           keys(gone, "left_anti"), self.shards)
+        return LineIndex(references, repeated, filters, self.shards)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """An index that holds ``docs`` too; their ids must be new."""

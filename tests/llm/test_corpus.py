@@ -120,6 +120,18 @@ def test_cuckoo_filters_hold_their_keys_only():
     assert line_dedup.may_hold(filters, *keys[:5000].T).mean() < 0.01
 
 
+def test_deleted_lines_leave_lines_with_their_fingerprint(spark, empty):
+    # Keys made up for the test: the first of the later ones has the early one's fingerprint, and its bucket in the first filter only.
+    early = [(7 << 48, 0, d) for d in (1, 2)]
+    later = [(high, low, d) for d in (3, 4) for high, low in [((7 << 48) + 1, 16), *((k << 48, k) for k in range(100, 160))]]
+    index = line_dedup.LineIndex.build(empty, shards=1)
+    for references in (early, early + later):
+        index = index._with(spark.createDataFrame(references, "high long, low long, doc_id long"))
+    assert len(index.filters.first().filters) == 2
+    index = index.delete(spark.createDataFrame([(4,)], "doc_id long"))
+    assert [(r.doc_id, [tuple(k) for k in r.lines]) for r in index.dropped_lines().collect()] == [(2, [(7 << 48, 0)])]
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
