@@ -1,5 +1,6 @@
 """Column-level functions: material keys, date parsing and the audit's flags."""
 
+from larder.functions.columns import every, quoted, sort_column
 from larder.functions.dates import (
     DATE_FORMS,
     MONTH_ABBREVIATIONS,
@@ -23,6 +24,7 @@ __all__ = [
     "MONTH_ABBREVIATIONS",
     "acceptance_flag",
     "day_start",
+    "every",
     "expired_flag",
     "is_member_cell",
     "is_valid_date_text",
@@ -31,5 +33,7 @@ __all__ = [
     "order_now",
     "parse_date_text",
     "parse_timestamp",
+    "quoted",
+    "sort_column",
     "to_date_value",
 ]

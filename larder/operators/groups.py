@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import day_start, order_now, to_date_value
-from larder.operators.ordering import sort_column, with_position
+from larder.functions import day_start, every, order_now, sort_column, to_date_value
+from larder.operators.ordering import numbered, with_position
 from larder.session import checkpoint_root
 from larder.sources.ingest import LISTING_ORDER
 
@@ -38,13 +38,25 @@ def assign_groups(units: DataFrame, membership: DataFrame) -> DataFrame:
     one row per material and group, so it is far smaller than the units and adaptive
     execution can broadcast it.
     """
-    return units.join(membership, "material_name").select("group_name", *units.columns)
+    return units.join(membership, "material_name").select("group_name", *every(units))
 
 
-def group_detail(units: DataFrame, membership: DataFrame) -> DataFrame:
-    """The detailed stock list of every group with its listing ``position``."""
-    detail = assign_groups(units, membership)
-    return with_position(detail, ["group_name"], listing_order(detail.columns))
+def group_detail(ordered: DataFrame, membership: DataFrame, keep: Column | None = None) -> DataFrame:
+    """The detailed stock list of every group with its listing ``position``.
+
+    ``ordered`` holds the units sorted by :func:`listing_order`, so a unit is sorted once however
+    many groups list it. With ``keep``, only units that meet it are returned, at their positions in
+    the whole list; the others are counted but travel without their columns.
+    """
+    unit = F.struct(*every(ordered, "_part", "_row"))
+    listed = (ordered.select("material_name", "_part", "_row",
+                             (unit if keep is None else F.when(keep, unit)).alias("unit"))
+              .join(membership, "material_name").select("group_name", "_part", "_row", "unit"))
+    sizes = (ordered.groupBy("material_name", "_part").agg(F.count(F.lit(1)).alias("rows"))
+             .join(membership, "material_name")
+             .groupBy("group_name", "_part").agg(F.sum("rows").alias("rows")))
+    return (numbered(listed, sizes, "group_name").where(F.col("unit").isNotNull())
+            .select("group_name", "unit.*", "position"))
 
 
 def use_first(expiring: DataFrame, membership: DataFrame) -> DataFrame:
@@ -58,22 +70,22 @@ def use_first(expiring: DataFrame, membership: DataFrame) -> DataFrame:
     places = (listed.groupBy("group_name", "expires_at").agg(F.count(F.lit(1)).alias("_units"))
               .select("group_name", "expires_at",
                       (F.coalesce(F.sum("_units").over(earlier), F.lit(0)) + 1).alias("use_order")))
-    return listed.join(places, ["group_name", "expires_at"]).select(*listed.columns, "use_order")
+    return listed.join(places, ["group_name", "expires_at"]).select(*every(listed), "use_order")
 
 
-def only_expired(detail: DataFrame) -> DataFrame:
+def is_expired() -> Column:
     """Units flagged expired."""
-    return detail.where(F.col("expired") == "Yes")
+    return F.col("expired") == "Yes"
 
 
-def only_untested(detail: DataFrame) -> DataFrame:
+def is_untested() -> Column:
     """Units whose acceptance flag is exactly 'No'; null and other spellings do not match."""
-    return detail.where(F.col("acceptance_tested") == "No")
+    return F.col("acceptance_tested") == "No"
 
 
-def only_released(detail: DataFrame) -> DataFrame:
+def is_released() -> Column:
     """Units whose status is exactly 'Released'."""
-    return detail.where(F.col("status") == "Released")
+    return F.col("status") == "Released"
 
 
 def unit_profile(units: DataFrame) -> DataFrame:
@@ -101,10 +113,8 @@ def attach_thresholds(counted: DataFrame, thresholds: DataFrame) -> DataFrame:
     A material with no threshold row drops out, and one with two rows appears twice: a
     threshold belongs to a material, not to a group.
     """
-    keys = [c for c in counted.columns if c != "unit_count"]
-    extras = [c for c in thresholds.columns if c != "material_name"]
     return (counted.join(thresholds, "material_name")
-            .select(*keys, "unit_count", *extras,
+            .select(*every(counted, "unit_count"), "unit_count", *every(thresholds, "material_name"),
                     order_now(F.col("unit_count"), F.col("min_stock")).alias("order_now")))
 
 
@@ -197,7 +207,7 @@ def untested_backlog_age(units: DataFrame, membership: DataFrame,
                          as_of: str | dt.date) -> DataFrame:
     """Per group, units waiting for acceptance testing and how long since receipt."""
     received = F.col("received_at")
-    per_material = (only_untested(units).where(F.col("material_name").isNotNull())
+    per_material = (units.where(is_untested() & F.col("material_name").isNotNull())
                     .groupBy("material_name").agg(
                         F.count(F.lit(1)).alias("waiting"),
                         F.count_if(received.isNull()).alias("no_receipt"),
@@ -257,7 +267,7 @@ def stock_take_sample(detail: DataFrame, per_group: int = 10, seed: int = 0) ->
     groups left short by the thinning are ranked over all their rows, so every group with
     enough units gets exactly ``per_group``. ``sample_rank`` orders each group's sample.
     """
-    columns = [F.col(f"`{c}`") for c in detail.columns]
+    columns = every(detail)
     keyed = detail.withColumn(
         "_key", (F.xxhash64(F.lit(seed), *columns).cast("double") + 2.0 ** 63) / 2.0 ** 64)
     sizes = detail.groupBy("group_name").agg(F.count(F.lit(1)).alias("_size"))

@@ -1,5 +1,8 @@
 """Dense row positions within groups, computed without one task per group.
 
+Lists that share one order, such as every group's units in listing order, are cut from rows that
+were sorted once (:func:`sorted_once`, :func:`numbered`). Other reports use :func:`with_position`:
+
 ``row_number()`` over ``Window.partitionBy(group)`` sorts each group in a single task, so a
 group holding a third of all rows would be sorted by one core. Instead the rows are sorted
 once with range partitioning (balanced by sampling the full sort key), each row takes its
@@ -16,13 +19,34 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import checkpoint_root
+from larder.functions import every
+from larder.session import checkpoint_root, stored
+
 
+def sorted_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted over all its rows and stored, with each row's place in that order.
+
+    ``_part`` numbers the sorted pieces and ``_row`` rises within them. Lists that each take some
+    of the rows in this same order number theirs with :func:`numbered`, without another sort by
+    ``order``.
+    """
+    return stored(df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                            F.monotonically_increasing_id().alias("_row")), "sorted")
 
-def sort_column(name: str, direction: str = "asc") -> Column:
-    """Ascending or descending order on a column with missing values last."""
-    col = F.col(name)
-    return col.asc_nulls_last() if direction == "asc" else col.desc_nulls_last()
+
+def numbered(listed: DataFrame, sizes: DataFrame, by: str, name: str = "position") -> DataFrame:
+    """Number the rows of many lists, all in the order of :func:`sorted_once`, from 1 in each.
+
+    ``listed`` has a row's list in the column ``by`` with its ``_part`` and ``_row``; ``sizes`` has
+    ``rows``, how many of a list's rows lie in a ``_part``. Rows are counted within one list and
+    part, after all that the list has in earlier parts, so no list is numbered in one task. The
+    result is partitioned by range of list and position.
+    """
+    earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(by, "_part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(by, "_part").orderBy("_row"))
+    return (listed.join(starts, [by, "_part"]).repartitionByRange(by, "_part")
+            .withColumn(name, (F.col("_start") + within).cast("bigint")).drop("_part", "_row", "_start"))
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column],
@@ -58,4 +82,4 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                          F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     joined = indexed.join(F.broadcast(spans), ["_part", *by])
     position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
+    return joined.select(*every(df), position.alias(name))

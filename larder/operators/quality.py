@@ -6,16 +6,16 @@ run before, and independently of, the audit's cleaning steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import is_valid_date_text, material_key, parse_timestamp
+from larder.functions import every, is_valid_date_text, material_key, parse_timestamp, quoted
 from larder.sources.ingest import drop_blank_rows
 
 
 def lower_headers(raw: DataFrame) -> DataFrame:
     """The export with lower-case header names, so checks can name columns reliably."""
-    return raw.select(*[F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
+    return raw.select(*[F.col(quoted(c)).alias(c.lower()) for c in raw.columns])
 
 
 def date_validation(raw: DataFrame) -> DataFrame:
@@ -48,8 +48,7 @@ def expiry_before_receipt(raw: DataFrame) -> DataFrame:
                                                  F.to_date("expires_at")).cast("bigint")))
 
 
-def _row_fingerprint(columns: list[str]):
-    cols = [F.col(f"`{c}`") for c in columns]
+def _row_fingerprint(cols: list[Column]) -> Column:
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
 
 
@@ -61,12 +60,12 @@ def duplicate_unit_rows(raw: DataFrame) -> DataFrame:
     few suspected copies instead of the whole export.
     """
     rows = drop_blank_rows(raw)
-    fingerprint = _row_fingerprint(rows.columns)
+    fingerprint = _row_fingerprint(every(rows))
     keyed = rows.withColumn("_fp", fingerprint)
     suspects = (keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("_fp"))
     candidates = keyed.join(suspects, "_fp", "left_semi").drop("_fp")
-    return (candidates.groupBy(*[F.col(f"`{c}`") for c in rows.columns])
+    return (candidates.groupBy(*every(rows))
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
@@ -76,7 +75,7 @@ def duplicate_inventory_ids(raw: DataFrame) -> DataFrame:
     repeated = (export.where(F.col("inventoryid").isNotNull()).groupBy("inventoryid")
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("inventoryid"))
     rows = export.join(repeated, "inventoryid", "left_semi")
-    distinct_rows = rows.groupBy(*[F.col(f"`{c}`") for c in export.columns]).agg(
+    distinct_rows = rows.groupBy(*every(export)).agg(
         F.count(F.lit(1)).alias("_copies"))
     return (distinct_rows.groupBy(F.col("inventoryid").alias("inventory_id")).agg(
         F.sum("_copies").cast("bigint").alias("row_count"),

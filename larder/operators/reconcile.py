@@ -1,7 +1,7 @@
 """Reconciliation of the stock export against the group sheet.
 
-Both sides reduce to distinct material keys before they meet, so the comparison moves one row
-per material, however many units or sheet rows there are.
+Tasks reduce both sides to distinct material keys before they meet, so the comparison moves few
+rows per material, however many units or sheet rows there are.
 """
 
 from __future__ import annotations
@@ -10,27 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stocked_keys(units: DataFrame) -> DataFrame:
-    """Distinct material keys of the units; a nameless unit contributes one null key."""
-    return units.select("material_name").distinct()
-
-
-def grouped_keys(membership: DataFrame) -> DataFrame:
-    """Distinct material keys listed in any group."""
-    return membership.select("material_name").distinct()
-
-
-def missing_inventory(stocked: DataFrame, grouped: DataFrame) -> DataFrame:
+def missing_inventory(units: DataFrame, membership: DataFrame) -> DataFrame:
     """Keys in stock but in no group ('ungrouped') and in a group but not in stock ('unstocked').
 
-    Anti joins have NOT EXISTS semantics, so a null stocked key is reported as ungrouped and
-    never hides a grouped key.
+    Both sides are marked and meet in one aggregation, which reads each once. Units without a name
+    count as one null key, which no group lists.
     """
-    ungrouped = (stocked.join(grouped, "material_name", "left_anti")
-                 .select("material_name", F.lit("ungrouped").alias("issue")))
-    unstocked = (grouped.join(stocked, "material_name", "left_anti")
-                 .select("material_name", F.lit("unstocked").alias("issue")))
-    return ungrouped.unionByName(unstocked)
+    marked = (units.select("material_name", F.lit("ungrouped").alias("issue"))
+              .unionByName(membership.select("material_name", F.lit("unstocked").alias("issue"))))
+    return (marked.groupBy("material_name")
+            .agg(F.min("issue").alias("issue"), F.max("issue").alias("_other"))
+            .where(F.col("issue") == F.col("_other")).drop("_other"))
 
 
 def reconciliation_status(missing: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import day_start
+from larder.functions import day_start, sort_column
 from larder.functions.flags import to_date_value
 from larder.operators.groups import attach_thresholds
-from larder.operators.ordering import sort_column, with_position
+from larder.operators.ordering import with_position
 
 
 def material_counts(names: DataFrame) -> DataFrame:
@@ -19,8 +19,12 @@ def material_counts(names: DataFrame) -> DataFrame:
     ``names`` is one row per unit with its (non-null) ``material_name``.
     """
     counts = names.groupBy("material_name").agg(F.count(F.lit(1)).alias("unit_count"))
-    return with_position(counts, [], [sort_column("unit_count", "desc"),
-                                      sort_column("material_name")])
+    return with_position(counts, [], largest_first())
+
+
+def largest_first() -> list[Column]:
+    """The order of written count lists: most units first, then by name."""
+    return [sort_column("unit_count", "desc"), sort_column("material_name")]
 
 
 def stock_count(counts: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import calendar
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import to_date_value
 from larder.operators import graph, groups, orders, quality, reconcile, site
+from larder.operators.ordering import sorted_once
 from larder.sources.ingest import (
     group_names,
     header_check,
@@ -47,6 +48,7 @@ class Audit:
         self.min_stock_raw = min_stock_raw
         self.as_of = to_date_value(as_of) if as_of is not None else dt.date.today()
         self.on_error = on_error
+        self._units_stored = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str,
@@ -87,6 +89,29 @@ class Audit:
         """The units table: one row per unit with ``current_quantity``."""
         return with_current_quantity(self.units_flagged, self.stored_counts)
 
+    def store_units(self) -> None:
+        """Store the units table, for runs and lists that read it more than once.
+
+        All reports built from here on read the stored table instead of parsing the export again.
+        """
+        if not self._units_stored:
+            self.units = stored(self.units, "units")
+            self.units_flagged = self.units.drop("current_quantity")
+            self.named_units = self.units_flagged.where(F.col("material_name").isNotNull())
+            self.names = self.named_units.select("material_name")
+            self._units_stored = True
+
+    @cached_property
+    def ordered_units(self) -> DataFrame:
+        """The units table in the order of the detailed lists."""
+        self.store_units()
+        return sorted_once(self.units, groups.listing_order(self.units.columns))
+
+    @cached_property
+    def stored_membership(self) -> DataFrame:
+        """``membership`` as a stored table, so that joining it to units can split hot materials."""
+        return stored(self.membership, "membership")
+
     @cached_property
     def membership(self) -> DataFrame:
         """Distinct ``(group_name, material_name)`` pairs of the group sheet."""
@@ -111,23 +136,26 @@ class Audit:
 
     def detail(self) -> DataFrame:
         """Every unit of every group in listing order, with ``position``."""
-        return groups.group_detail(self.units, stored(self.membership, "membership"))
+        return self._listed()
+
+    def _listed(self, keep: Column | None = None) -> DataFrame:
+        return groups.group_detail(self.ordered_units, self.stored_membership, keep)
 
     def summary(self) -> DataFrame:
         """Units per group and member material, largest first, with ``position``."""
         return groups.group_summary(self.counts, self.membership)
 
-    def expired(self, detail: DataFrame | None = None) -> DataFrame:
+    def expired(self) -> DataFrame:
         """Expired units of each group, keeping their listing position."""
-        return groups.only_expired(self.detail() if detail is None else detail)
+        return self._listed(groups.is_expired())
 
-    def untested(self, detail: DataFrame | None = None) -> DataFrame:
+    def untested(self) -> DataFrame:
         """Units of each group whose acceptance flag is exactly 'No', whatever their status."""
-        return groups.only_untested(self.detail() if detail is None else detail)
+        return self._listed(groups.is_untested())
 
-    def released_untested(self, detail: DataFrame | None = None) -> DataFrame:
+    def released_untested(self) -> DataFrame:
         """Released units of each group not yet acceptance tested."""
-        return groups.only_released(self.untested(detail))
+        return self._listed(groups.is_untested() & groups.is_released())
 
     def group_low_stock(self) -> DataFrame:
         """Per group, member materials at or below their minimum stock."""
@@ -172,7 +200,7 @@ class Audit:
 
     def expiring_soon_by_group(self, days: int = 30) -> DataFrame:
         """Each group's units expiring within ``days`` days, to use soonest first."""
-        return groups.use_first(self.expiring_soon(days), stored(self.membership, "membership"))
+        return groups.use_first(self.expiring_soon(days), self.stored_membership)
 
     def group_overlap(self) -> DataFrame:
         """Pairs of groups sharing members and how many they share."""
@@ -257,9 +285,7 @@ class Audit:
 
     def missing_inventory(self) -> DataFrame:
         """Stocked keys in no group and grouped keys without stock."""
-        nameless = self.units_flagged.where(F.col("material_name").isNull()).select("material_name").limit(1)
-        stocked = reconcile.stocked_keys(self.names.distinct().unionByName(nameless))
-        return reconcile.missing_inventory(stocked, reconcile.grouped_keys(self.membership))
+        return reconcile.missing_inventory(self.units_flagged, self.membership)
 
     def reconciliation_status(self) -> DataFrame:
         """One row: are the stock and the group sheet naming the same materials?"""

@@ -12,6 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions import every
+from larder.operators.site import largest_first
 from larder.plans import runs
 from larder.plans.audit import Audit
 from larder.plans.sinks import read_report, write_group_report, write_report
@@ -33,7 +35,7 @@ def _stored(audit: Audit, df: DataFrame, report: str, output_root: str | None,
     root = _root(audit.spark, output_root, "reports")
     write = write_group_report if per_group else write_report
     path = write(df, root, report, audit.as_of)
-    return read_report(audit.spark, path, df.schema).select(*df.columns)
+    return read_report(audit.spark, path, df.schema).select(*every(df))
 
 
 # Ingest ------------------------------------------------------------------------------------
@@ -109,7 +111,7 @@ def group_low_stock(spark: SparkSession, data_dir: str, as_of: AsOf = None,
                     output_root: str | None = None) -> DataFrame:
     """Per group, member materials to reorder, written per group."""
     audit = Audit.from_folder(spark, data_dir, as_of)
-    low = audit.group_low_stock().orderBy("group_name", "unit_count", "material_name")
+    low = audit.group_low_stock().orderBy("group_name", *largest_first())
     return _stored(audit, low, "group_low_stock", output_root, per_group=True)
 
 
@@ -171,14 +173,14 @@ def stock_count(spark: SparkSession, data_dir: str, as_of: AsOf = None,
                 output_root: str | None = None) -> DataFrame:
     """The complete stock count, written under the audit date."""
     audit = Audit.from_folder(spark, data_dir, as_of)
-    return _stored(audit, audit.stock_count(), "stock_count", output_root, per_group=False)
+    return _stored(audit, audit.stock_count().orderBy(*largest_first()), "stock_count", output_root, per_group=False)
 
 
 def low_stock(spark: SparkSession, data_dir: str, as_of: AsOf = None,
               output_root: str | None = None) -> DataFrame:
     """Materials to reorder, written under the audit date."""
     audit = Audit.from_folder(spark, data_dir, as_of)
-    return _stored(audit, audit.low_stock(), "low_stock", output_root, per_group=False)
+    return _stored(audit, audit.low_stock().orderBy(*largest_first()), "low_stock", output_root, per_group=False)
 
 
 def stock_outs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ describe the files, not an in-memory intermediate.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ordering import sort_column
+from larder.functions import every
+from larder.operators.site import largest_first
 from larder.plans.audit import Audit
 from larder.plans.sinks import read_report, write_group_report, write_report
 from larder.sources.readers import header_problems
@@ -27,26 +28,32 @@ class InputRejected(ValueError):
 
 
 def check_inputs(audit: Audit, sample: int = 5) -> None:
-    """Stop the run on unusable group sheet headers or unparsable export dates."""
+    """Stop the run on unusable group sheet headers or unparsable export dates.
+
+    Units are stored as the run will read them; the export is searched for the dates at fault only
+    if that fails.
+    """
     problems = header_problems(audit.group_sheet.columns)
     if problems:
         raise InputRejected(f"group sheet headers are unusable: {problems}")
-    bad = audit.date_validation()
-    if not bad.isEmpty():
-        examples = [tuple(r) for r in bad.limit(sample).collect()]
-        raise InputRejected(f"stock export has date text in no accepted layout, e.g. {examples}")
+    try:
+        audit.store_units()
+    except PySparkException as error:
+        examples = [tuple(r) for r in audit.date_validation().limit(sample).collect()]
+        if not examples:
+            raise
+        raise InputRejected(f"stock export has date text in no accepted layout, e.g. {examples}") from error
 
 
 def _group_reports(audit: Audit) -> dict[str, DataFrame]:
-    detail = audit.detail()
     by_position = [F.col("group_name"), F.col("position")]
     return {
-        "group_detail": detail,
+        "group_detail": audit.detail(),
         "group_summary": audit.summary().orderBy(*by_position),
-        "group_expired": audit.expired(detail),
-        "group_untested": audit.untested(detail),
+        "group_expired": audit.expired(),
+        "group_untested": audit.untested(),
         "group_low_stock": audit.group_low_stock().orderBy(
-            "group_name", sort_column("unit_count", "desc"), "material_name"),
+            "group_name", *largest_first()),
         "group_breakdowns": audit.breakdowns().orderBy("group_name", "measure", "category"),
     }
 
@@ -54,10 +61,8 @@ def _group_reports(audit: Audit) -> dict[str, DataFrame]:
 def _site_reports(audit: Audit) -> dict[str, DataFrame]:
     return {
         "missing_inventory": audit.missing_inventory().orderBy("issue", "material_name"),
-        "stock_count": audit.stock_count().orderBy(
-            sort_column("unit_count", "desc"), "material_name"),
-        "low_stock": audit.low_stock().orderBy(
-            sort_column("unit_count", "desc"), "material_name"),
+        "stock_count": audit.stock_count().orderBy(*largest_first()),
+        "low_stock": audit.low_stock().orderBy(*largest_first()),
     }
 
 
@@ -90,13 +95,9 @@ def group_reports_run(audit: Audit, output_root: str, fmt: str = "parquet") -> D
     """
     check_inputs(audit)
     counted = []
-    units = audit.units_flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for report, df in _group_reports(audit).items():
-            path = write_group_report(df, output_root, report, audit.as_of, fmt)
-            counted.append(_count_group_report(audit, path, df, report, fmt))
-    finally:
-        units.unpersist()
+    for report, df in _group_reports(audit).items():
+        path = write_group_report(df, output_root, report, audit.as_of, fmt)
+        counted.append(_count_group_report(audit, path, df, report, fmt))
     return _union(counted)
 
 
@@ -109,17 +110,12 @@ def audit_run(audit: Audit, output_root: str, fmt: str = "parquet") -> DataFrame
     """
     check_inputs(audit)
     counted = []
-    # The parsed units feed every report; keep them only while the reports are written.
-    units = audit.units_flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for report, df in _group_reports(audit).items():
-            path = write_group_report(df, output_root, report, audit.as_of, fmt)
-            counted.append(_count_group_report(audit, path, df, report, fmt))
-        for report, df in _site_reports(audit).items():
-            path = write_report(df, output_root, report, audit.as_of, fmt)
-            counted.append(_count_site_report(audit, path, df, report, fmt))
-    finally:
-        units.unpersist()
+    for report, df in _group_reports(audit).items():
+        path = write_group_report(df, output_root, report, audit.as_of, fmt)
+        counted.append(_count_group_report(audit, path, df, report, fmt))
+    for report, df in _site_reports(audit).items():
+        path = write_report(df, output_root, report, audit.as_of, fmt)
+        counted.append(_count_site_report(audit, path, df, report, fmt))
     return _union(counted)
 
 
@@ -140,10 +136,9 @@ def reorder_run(audit: Audit, output_root: str, fmt: str = "parquet") -> DataFra
 
     Returns the stored stock count with ``low``, true for the rows of the low stock list.
     """
-    order = [sort_column("unit_count", "desc"), "material_name"]
-    count = audit.stock_count().orderBy(*order)
+    count = audit.stock_count().orderBy(*largest_first())
     path = write_report(count, output_root, "stock_count", audit.as_of, fmt)
-    write_report(audit.low_stock().orderBy(*order), output_root, "low_stock", audit.as_of, fmt)
+    write_report(audit.low_stock().orderBy(*largest_first()), output_root, "low_stock", audit.as_of, fmt)
     return read_report(audit.spark, path, count.schema, fmt).withColumn("low", F.col("order_now"))
 
 
@@ -158,11 +153,11 @@ def purchase_order_run(audit: Audit, offers: DataFrame, output_root: str, fmt: s
               .orderBy("supplier", "material_name"))
     paths = [write_group_report(orders, output_root, "purchase_orders", audit.as_of, fmt, by="supplier"),
              write_report(lines.where(~ready).orderBy("material_name"), output_root, "not_orderable", audit.as_of, fmt)]
-    return _union([read_report(audit.spark, path, lines.schema, fmt).select(*lines.columns) for path in paths])
+    return _union([read_report(audit.spark, path, lines.schema, fmt).select(*every(lines)) for path in paths])
 
 
 def report_csv_round_trip(audit: Audit, output_root: str) -> DataFrame:
     """Write the group detail as Latin-1 CSV per group and read it back with its schema."""
     detail = audit.detail()
     path = write_group_report(detail, output_root, "group_detail", audit.as_of, "csv")
-    return read_report(audit.spark, path, detail.schema, "csv").select(*detail.columns)
+    return read_report(audit.spark, path, detail.schema, "csv").select(*every(detail))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from larder.functions import to_date_value
+from larder.functions import quoted, to_date_value
 
 # CSV settings for spreadsheets: Latin-1 text, a header row, null as an empty field and the
 # empty string as "", white space kept, and timestamps to the microsecond.
@@ -45,11 +45,11 @@ def report_path(root: str, report: str, as_of: str | dt.date) -> str:
 def _latin1(df: DataFrame) -> DataFrame:
     """``df``, failing on text that Latin-1 can't hold; the writer would put question marks."""
     def checked(name: str):
-        column = F.col(f"`{name}`")
+        column = F.col(quoted(name))
         message = F.concat(F.lit(f"{name} holds text outside Latin-1: "), column)
         return F.when(column.rlike(r"[^\x00-\xFF]"), F.raise_error(message)).otherwise(column).alias(name)
 
-    return df.select(*[checked(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+    return df.select(*[checked(f.name) if isinstance(f.dataType, StringType) else F.col(quoted(f.name))
                        for f in df.schema])
 
 

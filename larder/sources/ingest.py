@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from larder.functions import (
     acceptance_flag,
+    every,
     expired_flag,
     is_member_cell,
     material_key,
     nan_to_null,
+    quoted,
 )
 from larder.functions.dates import assemble_date, date_layout, date_parts, date_text_error
 from larder.sources.readers import header_problems
@@ -53,11 +55,6 @@ LISTING_ORDER = (("location", "asc"), ("material_name", "asc"), ("status", "desc
                  ("acceptance_tested", "desc"), ("inventory_id", "asc"))
 
 
-def quoted(name: str) -> str:
-    """A column's name as it must be written where dots would mean fields."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _header_lookup(raw: DataFrame) -> dict[str, str]:
     lookup: dict[str, str] = {}
     for name in raw.columns:
@@ -67,7 +64,7 @@ def _header_lookup(raw: DataFrame) -> dict[str, str]:
 
 def drop_blank_rows(raw: DataFrame) -> DataFrame:
     """Drop export padding: rows in which every cell is null. Partly filled rows stay."""
-    return raw.where(reduce(or_, (F.col(quoted(c)).isNotNull() for c in raw.columns)))
+    return raw.where(reduce(or_, (c.isNotNull() for c in every(raw))))
 
 
 def normalise_export(raw: DataFrame, as_of: str | dt.date, on_error: str = "raise",
@@ -143,8 +140,7 @@ def with_current_quantity(units: DataFrame, counts: DataFrame | None = None) ->
     """
     counts = material_counts_of(units) if counts is None else counts
     quantity = counts.select("material_name", F.col("unit_count").alias("current_quantity"))
-    ordered = units.columns + ["current_quantity"]
-    return units.join(quantity, "material_name", "left").select(*ordered)
+    return units.join(quantity, "material_name", "left").select(*every(units), "current_quantity")
 
 
 def material_names(raw: DataFrame) -> DataFrame:
@@ -179,7 +175,7 @@ def to_membership(sheet: DataFrame) -> DataFrame:
     if not sheet.columns:
         raise ValueError("group sheet has no columns")
     cells = sheet.select(*[F.col(quoted(c)).cast("string").alias(c) for c in sheet.columns])
-    long = cells.unpivot([], [F.col(quoted(c)) for c in sheet.columns],
+    long = cells.unpivot([], every(cells),
                          "group_name", "material_name")
     return (long.where(is_member_cell(F.col("material_name")))
             .select("group_name", material_key(F.col("material_name")).alias("material_name"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions import expired_flag, material_key, order_now, parse_timestamp
+from larder.functions import every, expired_flag, material_key, order_now, parse_timestamp
 from larder.operators.quality import lower_headers
 from larder.sources.ingest import drop_blank_rows
 from larder.sources.readers import stream_source_path
@@ -92,11 +92,10 @@ def stream_low_stock(spark: SparkSession, stream: DataFrame, thresholds: DataFra
     threshold row records a null row so that it can leave the list.
     """
     sink = f"{work_dir}/low_stock"
-    extras = [c for c in thresholds.columns if c != "material_name"]
 
     def flag_reorders(batch: DataFrame) -> DataFrame:
         return (batch.join(thresholds, "material_name", "left")
-                .select("material_name", "unit_count", *extras,
+                .select("material_name", "unit_count", *every(thresholds, "material_name"),
                         order_now(F.col("unit_count"), F.col("min_stock")).alias("order_now")))
 
     updates = material_count_updates(stream)

@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from larder import Audit
 from larder.functions.dates import parse_date_text
 from larder.operators.graph import group_clusters
 from larder.operators.site import approx_materials_by_location
-from larder.plans import jobs
+from larder.plans import jobs, runs
 from larder.plans.sinks import read_report, write_group_report, write_report
 from larder.sources.ingest import drop_blank_rows, to_membership
 from larder.sources.readers import read_table
@@ -36,6 +37,32 @@ def test_headers_may_hold_dots(spark, scratch_dir):
     assert [tuple(r) for r in drop_blank_rows(raw).collect()] == [("A", "x")]
 
 
+def test_every_report_keeps_columns_with_dotted_headers(spark, scratch_dir):
+    stock = spark.createDataFrame(
+        [("A", "f1", None, "2024-01-01", "Released", "N", "x"), ("a", "f1", None, None, None, "Y", None)],
+        "matname string, location_code string, receive_date string, expire_date string, status string, "
+        "breakcase string, `Cat. note` string").withColumn("inventoryid", F.lit("i1"))
+    sheet = spark.createDataFrame([("a",)], "`PCR v1.2` string")
+    minimum = spark.createDataFrame([("A", 5.0, "n7")], "material_name string, min_stock double, `Order no.` string")
+    audit = Audit(stock, sheet, minimum, "2025-07-01")
+    written = {(r.report, r.group_name): r.row_count for r in runs.audit_run(audit, scratch_dir, "csv").collect()}
+    assert written["group_detail", "PCR v1.2"] == 2 and written["low_stock", None] == 1
+    assert [r["Cat. note"] for r in audit.expired().collect()] == ["x"]
+    assert [r["Order no."] for r in audit.low_stock().collect()] == ["n7"]
+    assert audit.stock_take_sample().count() == 2 and audit.duplicate_unit_rows().isEmpty()
+
+
+def test_written_counts_are_largest_first(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job in (jobs.stock_count, jobs.low_stock, jobs.group_low_stock):
+        rows = job(spark, data_dir, "2025-07-01", f"{scratch_dir}/{job.__name__}")
+        files = sorted({r.f for r in rows.select(F.input_file_name().alias("f")).collect()})
+        assert files
+        for file in files:
+            counts = [r.unit_count for r in spark.read.parquet(file).coalesce(1).collect()]
+            assert counts == sorted(counts, reverse=True)
+
+
 def test_unusable_headers_are_named(spark, scratch_dir):
     with pytest.raises(ValueError, match="case_clash"):
         read_table(spark, _write(scratch_dir, "PCR,pcr,\nA,B,C\n"), "csv")

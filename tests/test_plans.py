@@ -7,7 +7,9 @@ from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from larder import Audit
-from larder.operators.ordering import sort_column, with_position
+from larder.functions import every, sort_column
+from larder.operators.groups import listing_order
+from larder.operators.ordering import with_position
 
 
 def _plan(df):
@@ -41,3 +43,42 @@ def test_positions_match_row_number_on_a_skewed_group(spark):
     expected = df.withColumn("position", F.row_number().over(
         Window.partitionBy("g").orderBy(*order))).collect()
     assert sorted(map(tuple, ours), key=str) == sorted(map(tuple, expected), key=str)
+
+
+def test_detail_positions_match_row_number(spark, data_root):
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    found = audit.detail()
+    order = Window.partitionBy("group_name").orderBy(*listing_order(audit.units.columns))
+    expected = (audit.units.join(audit.membership, "material_name")
+                .select("group_name", *every(audit.units), F.row_number().over(order).alias("position")))
+    assert found.columns == expected.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    expired = sorted(map(tuple, audit.expired().collect()), key=str)
+    assert expired == sorted(map(tuple, found.where("expired = 'Yes'").collect()), key=str)
+
+
+def test_units_are_sorted_once_and_hot_materials_split(spark):
+    """One invented material holds most units; the join to its groups must not do it in one task."""
+    units = spark.range(60_000).select(
+        F.when(F.col("id") % 4 > 0, "hot").otherwise(F.concat(F.lit("m"), F.col("id") % 500)).alias("matname"),
+        F.concat(F.lit("note "), F.sha2(F.col("id").cast("string"), 512)).alias("comments"),
+        *[F.lit(None).cast("string").alias(c) for c in
+          ("location_code", "receive_date", "expire_date", "status", "breakcase", "inventoryid")])
+    sheet = spark.createDataFrame([("hot", "hot"), ("m4", "m8")], "pcr string, ngs string")
+    minimum = spark.createDataFrame([], "material_name string, min_stock double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "512k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        detail = Audit(units, sheet, minimum, "2025-07-01").detail()
+        assert len(detail.collect()) == 2 * 45_000 + 2 * 120
+        plan = _plan(detail)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert "skew=true" in plan
+    final = plan.split("Initial Plan")[0]
+    assert "location" not in "".join(line for line in final.splitlines() if " Sort [" in line)
