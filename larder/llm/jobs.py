@@ -44,13 +44,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the text decoded from them."""
-    return bpe_digests(tokens.encode(table(spark, data_dir, "documents")))
+    return bpe_digests(tokens.encode(table(spark, data_dir, "documents"), decoded=True))
 
 
-def bpe_digests(encoded: DataFrame) -> DataFrame:
-    """``n_tokens`` and the SHA-256 of the ids in decimal and of the decoded bytes."""
+def bpe_digests(decoded: DataFrame) -> DataFrame:
+    """``n_tokens`` and the SHA-256 of the ids in decimal and of the bytes decoded from them."""
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return tokens.decode(encoded).select(
+    return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

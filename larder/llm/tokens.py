@@ -26,6 +26,8 @@ from larder.llm.common import kept_in_worker, small_batches, stored
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+DECODED = "doc_id long, ids array<int>, decoded binary"
+
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 
@@ -57,15 +59,17 @@ def _slices(batch: pa.RecordBatch, most_bytes: int = 1 << 23) -> Iterator[pa.Rec
         yield batch.slice(start, step)
 
 
-def _encoder(ranks: bytes) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replaces the last column, a text, by its ids."""
+def _encoder(ranks: bytes, decoded: bool = False) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces the last column, a text, by its ids, and if asked by the bytes decoded from them."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         for part in (part for batch in batches for part in _slices(batch)):
-            texts = part.column(part.num_columns - 1).to_pylist()
-            ids = _int_lists([encoding.encode_ordinary(t or "") for t in texts])
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids],
-                                             names=[*part.schema.names[:-1], "ids"])
+            ids = [encoding.encode_ordinary(t or "") for t in part.column(part.num_columns - 1).to_pylist()]
+            found = {"ids": _int_lists(ids)}
+            if decoded:
+                found["decoded"] = pa.array(map(encoding.decode_bytes, ids), pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found.values()],
+                                             names=[*part.schema.names[:-1], *found])
     return encode
 
 
@@ -116,10 +120,14 @@ def text_pieces(docs: DataFrame, chunk_chars: int = CHUNK_CHARS,
 
 
 def encode(docs: DataFrame, tokenizer_dir: str | None = None, chunk_chars: int = CHUNK_CHARS,
-           overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row of ``docs``; a null or empty text has no ids."""
+           overlap_chars: int = OVERLAP_CHARS, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row of ``docs``; a null or empty text has no ids.
+
+    With ``decoded``, the result is that of ``decode`` on it, in one pass through Python.
+    """
     small_batches(docs.sparkSession)
-    encoder = _encoder(read_ranks(tokenizer_dir))
+    ranks = read_ranks(tokenizer_dir)
+    encoder = _encoder(ranks)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     pieces = text_pieces(docs.where(is_long), chunk_chars, overlap_chars)
@@ -128,7 +136,10 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, chunk_chars: int =
                 .groupBy("row", "doc_id")
                 .agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("parts"))
                 .select("doc_id", F.flatten("parts.ids").alias("ids")))
-    return docs.where(~is_long).mapInArrow(encoder, "doc_id long, ids array<int>").unionByName(long_ids)
+    short = docs.where(~is_long)
+    if decoded:
+        return short.mapInArrow(_encoder(ranks, decoded=True), DECODED).unionByName(decode(long_ids, tokenizer_dir))
+    return short.mapInArrow(encoder, "doc_id long, ids array<int>").unionByName(long_ids)
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -137,17 +148,12 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        of_id = kept_in_worker(f"bytes-{hash(ranks)}",
-                               lambda: [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)])
         for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.flatten().to_pylist(), np.cumsum([0, *ids.value_lengths().to_pylist()])
-            texts = [b"".join(map(of_id.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:], strict=False)]
+            texts = [encoding.decode_bytes(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=["doc_id", "ids", "decoded"])
 
-    return (encoded.select("doc_id", "ids")
-            .mapInArrow(join, "doc_id long, ids array<int>, decoded binary"))
+    return encoded.select("doc_id", "ids").mapInArrow(join, DECODED)
 
 
 def token_lengths(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
