@@ -30,7 +30,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the bytes decoded from them."""
-    return jobs.bpe_digests(tokens.encode(docs))
+    return jobs.bpe_digests(tokens.encode(docs, decoded=True))
 
 
 STAGES = [
