@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (decontaminate, jaccard_join, line_dedup, packed_ids, personal_data,
-                        quality, sharding, tokens, url_trust)
+                        quality, secrets, sharding, source_terms, spelling, tokens, url_trust)
 from larder.llm.common import table
 from larder.session import new_work_folder
 
@@ -60,16 +62,36 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_trust.judge_pages(table(spark, data_dir, "pages"))
 
 
-def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+def span_digests(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Counts of the ``base`` spans by kind, their SHA-256 as text, and all spans as text."""
     def written(spans: str):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def counted(kind: str):
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return personal_data.personal_data(table(spark, data_dir, "documents")).select(
-        "doc_id", *map(counted, personal_data.KINDS), F.sha2(written("base"), 256).alias("base_sha256"), written("found").alias("spans"))
+    return found.select("doc_id", *map(counted, kinds), F.sha2(written("base"), 256).alias("base_sha256"),
+                        written("found").alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return span_digests(personal_data.personal_data(table(spark, data_dir, "documents")), personal_data.KINDS)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of passwords, keys and other secrets in every document."""
+    return span_digests(secrets.secrets(table(spark, data_dir, "documents")), tuple(secrets.PATTERNS))
+
+
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the documents, some of them misspelt on purpose, with the word it misspells."""
+    return spelling.spelling_groups(spelling.word_counts(table(spark, data_dir, "documents"), slips=True))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each source's words differ from those of its language's other sources, and in which terms."""
+    return source_terms.source_divergence(table(spark, data_dir, "documents"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
