@@ -185,10 +185,10 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     terms = stored(term_counts(docs, min_documents), "source-terms")
     kept = terms.groupBy("lang").agg(F.count_if(F.length("term") > 0).alias("terms"), F.sum("n").alias("lang_n"))
     smoothed = SMOOTHING * F.col("terms")
-    totals = (terms.select("lang", F.explode("counts").alias("c")).groupBy("lang", "c.source").agg(F.sum("c.n").alias("n"))
+    totals = stored(terms.select("lang", F.explode("counts").alias("c")).groupBy("lang", "c.source").agg(F.sum("c.n").alias("n"))
               .join(kept, "lang")
               .groupBy("lang", (F.col("lang_n") + smoothed).alias("lang_total"))
-              .agg(F.sort_array(F.collect_list(F.struct("source", (F.col("n") + smoothed).alias("total")))).alias("sources")))
+              .agg(F.sort_array(F.collect_list(F.struct("source", (F.col("n") + smoothed).alias("total")))).alias("sources")), "source-totals")
     found = stored(terms.join(totals, "lang").select("lang", "term", "n", "counts", "lang_total", "sources")
                    .mapInArrow(_differences, DIFFERENCES), "source-differences")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
