@@ -7,6 +7,7 @@ from larder.functions.dates import (
     is_valid_date_text,
     parse_date_text,
     parse_timestamp,
+    with_timestamps,
 )
 from larder.functions.flags import (
     acceptance_flag,
@@ -36,4 +37,5 @@ __all__ = [
     "quoted",
     "sort_column",
     "to_date_value",
+    "with_timestamps",
 ]

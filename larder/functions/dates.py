@@ -9,9 +9,11 @@ column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.columns import every
+
 # English month abbreviations, January first, as written in the dd-MMM-yyyy layout.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec")
@@ -114,3 +116,14 @@ def parse_timestamp(text: Column, column_name: str, on_error: str = "raise") ->
     if on_error != "raise":
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
     return date_text_error(text, parsed, column_name)
+
+
+def with_timestamps(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """``df`` with a timestamp column for each date text, null for text in no accepted layout.
+
+    Layouts and parts get their own projection, so each is found once per value.
+    """
+    split = [column.alias(f"_{name}_{part}") for name, text in texts.items()
+             for part, column in (("layout", date_layout(text)), ("parts", date_parts(text)))]
+    stamps = [assemble_date(F.col(f"_{name}_parts"), F.col(f"_{name}_layout")).alias(name) for name in texts]
+    return df.select("*", *split).select(*every(df), *stamps)

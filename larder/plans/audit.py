@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import to_date_value
-from larder.operators import graph, groups, orders, quality, reconcile, site
+from larder.operators import graph, groups, matching, orders, quality, reconcile, site
 from larder.operators.ordering import sorted_once
 from larder.sources.ingest import (
     group_names,
@@ -296,6 +296,11 @@ class Audit:
         return reconcile.near_miss_names(self.names, self.membership.select("material_name"),
                                          self.thresholds.select("material_name"))
 
+    def misspelt_names(self, max_distance: int = 2) -> DataFrame:
+        """Stocked names that unstocked names of the group sheet and thresholds probably misspell."""
+        listed = self.membership.select("material_name").unionByName(self.thresholds.select("material_name"))
+        return matching.misspelt_names(self.names, listed, max_distance)
+
     # Input checks --------------------------------------------------------------------------
 
     def header_check(self) -> DataFrame:

@@ -281,6 +281,11 @@ def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Audit.from_folder(spark, data_dir, dt.date.today()).near_miss_names()
 
 
+def misspelt_name_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Nearest stocked names of listed names that match no stock, within ``max_distance`` edits."""
+    return Audit.from_folder(spark, data_dir, dt.date.today()).misspelt_names(max_distance)
+
+
 def expiry_before_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units whose expiry precedes their receipt."""
     return Audit.from_folder(spark, data_dir, dt.date.today()).expiry_before_receipt()
@@ -358,6 +363,24 @@ def purchase_order_run(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     return runs.purchase_order_run(audit, _offers(spark, data_dir), _root(spark, output_root, "orders"))
 
 
+def stock_export_repair(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write and return the export with one spelling per name and no repeats; unusable rows go apart."""
+    raw = read_table(spark, table_path(data_dir, STOCK_TABLE))
+    return runs.stock_export_repair(raw, _root(spark, output_root, "repaired"))
+
+
+def spreadsheet_audit_run(spark: SparkSession, stock_path: str, groups_path: str, thresholds_path: str,
+                          as_of: AsOf = None, output_root: str | None = None) -> DataFrame:
+    """The whole audit from spreadsheet text to spreadsheet text.
+
+    The three inputs are CSV files, or folders of them, in Latin-1; cells missing at the end of a
+    line are empty. Reports are written in the same way.
+    """
+    inputs = [read_table(spark, path, "csv", ragged=path == groups_path)
+              for path in (stock_path, groups_path, thresholds_path)]
+    return runs.audit_run(Audit(*inputs, as_of=as_of), _root(spark, output_root, "audit"), fmt="csv")
+
+
 def report_csv_round_trip(spark: SparkSession, data_dir: str, as_of: AsOf = None,
                           output_root: str | None = None) -> DataFrame:
     """Write the group detail as Latin-1 CSV per group and return it as read back."""

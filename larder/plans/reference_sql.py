@@ -2,7 +2,7 @@
 
 Each constant is one DuckDB query over the raw tables registered as views named
 ``stock_export``, ``group_sheet`` and ``min_stock``; the tests compare every job with its
-statement. The audit date is the day after the export's latest stamp, as in the jobs.
+statement. The audit date is the day after the export's latest stamp.
 """
 
 from __future__ import annotations
@@ -411,6 +411,31 @@ UNION ALL SELECT 'stock_count', NULL, count(*) FROM stock_count
 UNION ALL SELECT 'low_stock', NULL, count(*) FROM stock_count WHERE order_now""")
 
 
+STOCK_EXPORT_REPAIR_SQL = f"""
+WITH trimmed AS (
+    SELECT * REPLACE (
+        nullif(regexp_replace(matname, '^\\s+|\\s+$', '', 'g'), '') AS matname,
+        nullif(regexp_replace(location_code, '^\\s+|\\s+$', '', 'g'), '') AS location_code,
+        nullif(regexp_replace(status, '^\\s+|\\s+$', '', 'g'), '') AS status,
+        nullif(regexp_replace(breakcase, '^\\s+|\\s+$', '', 'g'), '') AS breakcase)
+    FROM stock_export),
+usable AS (
+    SELECT * FROM trimmed WHERE matname IS NOT NULL
+      AND (receive_date IS NULL OR {_parse('receive_date')} IS NOT NULL)
+      AND (expire_date IS NULL OR {_parse('expire_date')} IS NOT NULL)),
+names AS (
+    SELECT lower(matname) AS folded, first(matname ORDER BY n DESC, matname) AS spelling
+    FROM (SELECT matname, count(*) AS n FROM usable GROUP BY 1) GROUP BY 1),
+places AS (
+    SELECT lower(location_code) AS folded, first(location_code ORDER BY n DESC, location_code) AS spelling
+    FROM (SELECT location_code, count(*) AS n FROM usable WHERE location_code IS NOT NULL GROUP BY 1) GROUP BY 1)
+SELECT DISTINCT u.* REPLACE (
+    m.spelling AS matname, p.spelling AS location_code,
+    CASE WHEN lower(status) = 'released' THEN 'Released' ELSE status END AS status,
+    CASE WHEN lower(breakcase) IN ('y', 'yes') THEN 'Y' WHEN lower(breakcase) IN ('n', 'no') THEN 'N'
+         ELSE breakcase END AS breakcase)
+FROM usable u JOIN names m ON lower(u.matname) = m.folded LEFT JOIN places p ON lower(u.location_code) = p.folded"""
+
 REPORT_CSV_ROUND_TRIP_SQL = GROUP_DETAIL_SQL
 
 GROUP_SHEET_HEADER_CHECK_SQL = """

@@ -7,15 +7,18 @@ describe the files, not an in-memory intermediate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import every
+from larder.operators.changes import repaired_export, stock_changes
 from larder.operators.site import largest_first
 from larder.plans.audit import Audit
 from larder.plans.sinks import read_report, write_group_report, write_report
-from larder.sources.readers import header_problems
+from larder.sources.readers import STOCK_TABLE, header_problems, table_path
 
 # The per-group reports in writing order, and the site reports.
 GROUP_REPORTS = ("group_detail", "group_summary", "group_expired", "group_untested",
@@ -156,6 +159,27 @@ def purchase_order_run(audit: Audit, offers: DataFrame, output_root: str, fmt: s
     return _union([read_report(audit.spark, path, lines.schema, fmt).select(*every(lines)) for path in paths])
 
 
+def stock_changes_run(earlier: DataFrame, later: DataFrame, output_root: str, as_of: str | dt.date,
+                      fmt: str = "parquet") -> DataFrame:
+    """Write which units arrived, left or changed between two exports, for the later one's date."""
+    changes = stock_changes(earlier, later).orderBy("change", "inventory_id")
+    path = write_report(changes, output_root, "stock_changes", as_of, fmt)
+    return read_report(later.sparkSession, path, changes.schema, fmt)
+
+
+def stock_export_repair(raw: DataFrame, output_root: str) -> DataFrame:
+    """Write the repaired export and, apart from it, the rows no audit can use with the reason.
+
+    They go to ``stock_export.parquet`` and ``set_aside.parquet``, so that an audit can read the folder
+    next. Returns the stored export.
+    """
+    repaired, aside = repaired_export(raw)
+    path = table_path(output_root, STOCK_TABLE)
+    aside.write.parquet(table_path(output_root, "set_aside"))
+    repaired.write.parquet(path)
+    return raw.sparkSession.read.schema(raw.schema).parquet(path)
+
+
 def report_csv_round_trip(audit: Audit, output_root: str) -> DataFrame:
     """Write the group detail as Latin-1 CSV per group and read it back with its schema."""
     detail = audit.detail()

@@ -3,8 +3,10 @@
 Each job keeps its progress in a checkpoint folder, so a stopped job resumes where it left
 off. Aggregates run in update mode and every micro-batch writes the rows it changed to
 ``<sink>/batch_id=<n>`` with an overwrite, which makes a replayed batch harmless; the current
-state is, per key, the row from its latest batch. Late rows are never dropped: no watermark is
-set, because every unit must be counted however late its export stamp is.
+state is, per key, the row from its latest batch. Every ``SNAPSHOT_BATCHES`` batches that state is written
+as a snapshot, so readers open one snapshot and the few batches since, however long a stream has run.
+Late rows are never dropped: no watermark is set, because every unit must be counted however late its
+export stamp is.
 """
 
 from __future__ import annotations
@@ -14,13 +16,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from larder.functions import every, expired_flag, material_key, order_now, parse_timestamp
 from larder.operators.quality import lower_headers
 from larder.sources.ingest import drop_blank_rows
 from larder.sources.readers import stream_source_path
 
+SNAPSHOT_BATCHES = 100
+
 
 def read_export_stream(spark: SparkSession, path: str, schema: StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,10 +40,12 @@ def _units(stream: DataFrame) -> DataFrame:
     return drop_blank_rows(lower_headers(stream))
 
 
-def _changelog_sink(sink: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def _changelog_sink(sink: str, key: list[str], prepare: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch) if prepare else batch
         out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if (batch_id + 1) % SNAPSHOT_BATCHES == 0:
+            write_snapshot(batch.sparkSession, sink, key, out.schema, batch_id)
     return write
 
 
@@ -57,13 +63,32 @@ def _run(query: DataFrame, checkpoint: str, mode: str, sink_writer=None, sink_pa
     return handle
 
 
+def _last_snapshot(spark: SparkSession, sink: str) -> int:
+    """The batch that the newest whole snapshot reaches, or -1 without one."""
+    whole = f"{sink}_snapshots/whole"
+    spark.createDataFrame([], "until long").write.mode("append").parquet(whole)
+    return spark.read.schema("until long").parquet(whole).agg(F.coalesce(F.max("until"), F.lit(-1))).first()[0]
+
+
+def write_snapshot(spark: SparkSession, sink: str, key: list[str], schema: StructType, until: int) -> None:
+    """Store the state up to a batch. It counts once it is listed as whole, so a stopped write is harmless."""
+    if _last_snapshot(spark, sink) < until:
+        latest_rows(spark, sink, key, schema).write.mode("overwrite").parquet(f"{sink}_snapshots/until={until}")
+        spark.createDataFrame([(until,)], "until long").write.mode("append").parquet(f"{sink}_snapshots/whole")
+
+
 def latest_rows(spark: SparkSession, sink: str, key: list[str], schema: StructType) -> DataFrame:
     """Current state of a changelog sink: for each key, the rows of its latest batch.
 
-    Before the first batch there are none.
+    Reads the newest snapshot and the batches after it. Before the first batch there are no rows.
     """
+    until = _last_snapshot(spark, sink)
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{sink}/batch_id=-1")
-    log = spark.read.schema(schema.add("batch_id", "long")).parquet(sink)
+    log = (spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(sink)
+           .where(F.col("batch_id") > until))
+    if until >= 0:
+        snapshot = spark.read.schema(schema).parquet(f"{sink}_snapshots/until={until}")
+        log = log.unionByName(snapshot.withColumn("batch_id", F.lit(until).cast("long")))
     latest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
     return log.join(latest, [*key, "batch_id"], "left_semi").drop("batch_id")
 
@@ -79,7 +104,7 @@ def stream_material_counts(spark: SparkSession, stream: DataFrame, work_dir: str
     """Keep units per material current while export files arrive; return the current counts."""
     sink = f"{work_dir}/material_counts"
     updates = material_count_updates(stream)
-    _run(updates, f"{work_dir}/checkpoint/material_counts", "update", _changelog_sink(sink))
+    _run(updates, f"{work_dir}/checkpoint/material_counts", "update", _changelog_sink(sink, ["material_name"]))
     return latest_rows(spark, sink, ["material_name"], updates.schema)
 
 
@@ -99,7 +124,7 @@ def stream_low_stock(spark: SparkSession, stream: DataFrame, thresholds: DataFra
                         order_now(F.col("unit_count"), F.col("min_stock")).alias("order_now")))
 
     updates = material_count_updates(stream)
-    _run(updates, f"{work_dir}/checkpoint/low_stock", "update", _changelog_sink(sink, flag_reorders))
+    _run(updates, f"{work_dir}/checkpoint/low_stock", "update", _changelog_sink(sink, ["material_name"], flag_reorders))
     flagged = flag_reorders(spark.createDataFrame([], updates.schema))
     current = latest_rows(spark, sink, ["material_name"], flagged.schema)
     return current.where(F.col("order_now"))
@@ -144,5 +169,5 @@ def export_rows_per_window(spark: SparkSession, stream: DataFrame, work_dir: str
     """Monitor the export feed: rows per window, late rows counted in their own window."""
     sink = f"{work_dir}/export_windows"
     updates = export_window_updates(stream, minutes)
-    _run(updates, f"{work_dir}/checkpoint/export_windows", "update", _changelog_sink(sink))
+    _run(updates, f"{work_dir}/checkpoint/export_windows", "update", _changelog_sink(sink, ["window_start"]))
     return latest_rows(spark, sink, ["window_start"], updates.schema)

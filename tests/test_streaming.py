@@ -1,5 +1,7 @@
 """Streams: final results equal the batch reports, and a restart neither loses nor repeats rows."""
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -43,3 +45,21 @@ def test_expired_stream_appends_each_unit_once(spark, data_root, scratch_dir):
     expected = audit.site_expired_units().select(
         "inventory_id", "material_name", "location", "lot_number", "expires_at")
     assert canonical(out.collect()) == canonical(expected.collect())
+
+
+def test_state_survives_restarts_and_reads_one_snapshot(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(live, "SNAPSHOT_BATCHES", 3)
+    schema = "matname string, n int"
+    for day in range(8):
+        names = [("Taq", day), (f"m{day % 3}", day), (None, day)]
+        spark.createDataFrame(names, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        if day % 2:
+            feed = live.read_export_stream(spark, f"{scratch_dir}/feed", spark.read.parquet(f"{scratch_dir}/feed").schema, 1)
+            state = live.stream_material_counts(spark, feed, f"{scratch_dir}/work")
+            assert {r.material_name: r.unit_count for r in state.collect()} == {
+                "taq": day + 1, **{f"m{k}": (day - k) // 3 + 1 for k in range(min(3, day + 1))}}
+    assert any("until=5" in f for f in state.inputFiles())
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        state.explain()
+    assert "(batch_id" in plan.getvalue() and "> 5)" in plan.getvalue().split("PartitionFilters")[1]
