@@ -1,21 +1,20 @@
 """Benchmark decontamination: find test items in training texts with BM25 and block-max WAND.
 
-The test items are indexed by word. Every text is cut into overlapping passages, long enough
-that each item lies in one whole, and every passage is a query that retrieves all items it
-matches well. Scores are BM25 shares: 1 means that the passage has all of an item's words, each
-weighted by how rare it is among the items. A hit counts if both the item's question (all but
-its last sentence) and its answer (the last sentence) are found in the passage, word for word. Each
-passage that matches an item well is checked for that: the best match may end before the answer.
-
-Retrieval is exact: a passage skips a block of items only if the block's best shares of its words
-add up to less than the threshold.
+Spark splits the test items into words and counts in how many items each word occurs, so a word's
+weight is the same however the items are searched. The items' shares of these weights make an
+inverted index by length class: a long item needs long passages, which shorter ones shouldn't pay for.
+
+Every text is cut into overlapping passages that hold each item of the class whole, and every
+passage is a query that retrieves all items it matches well. Scores are BM25 shares: 1 means that
+the passage has all of an item's words. Retrieval is exact: a passage skips a block of items only if
+the block's best shares of its words add up to less than the threshold. A retrieved item counts if
+both its question (all but its last sentence) and its answer (the last sentence) are found word for word
+in a window of about its own length. Items of a few words must occur as one whole sequence.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -25,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import small_batches, utf8
+from larder.llm.common import small_batches, stored, utf8
 
 K1, B = 1.2, 0.75
-# Items per block of the postings, and per index: longer item lists are searched in turns.
 BLOCK_ITEMS = 4
-INDEX_ITEMS = 1000
+# Words of all items that are searched in one pass over the texts: some 100,000 usual items.
+INDEX_WORDS = 4_000_000
+# Words by which passages advance, if their items are no longer.
+PASSAGE_WORDS = 256
 
 _MARKS = b".,;:!?\"'()[]*#$%&|"
 HITS = "doc_id long, item_id long, score double, question_share double, answer_share double"
@@ -38,12 +39,12 @@ HITS = "doc_id long, item_id long, score double, question_share double, answer_s
 
 @dataclass(frozen=True)
 class Limits:
-    """When a text contains an item. Items under ``min_words`` words prove nothing and match none."""
+    """When a text contains an item. Items under ``exact_below`` words must be there word for word."""
 
     min_score: float = 0.6
     min_question: float = 0.6
     min_answer: float = 0.6
-    min_words: int = 8
+    exact_below: int = 8
     shingle_words: int = 4
     stride: int = 64
 
@@ -54,123 +55,171 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(None, _MARKS).split()
 
 
-def _shingles(words: list[bytes], n: int) -> set[bytes]:
-    return {b" ".join(words[k:k + n]) for k in range(len(words) - n + 1)}
+def split_item(text: bytes) -> tuple[list[bytes], int]:
+    """An item's words, and how many of them come before its last sentence."""
+    sentences = [s for s in map(words_of, re.split(rb"(?<=[.!?])\s+|\n", text)) if s]
+    words = [w for sentence in sentences for w in sentence]
+    return words, len(words) - len(sentences[-1]) if sentences else 0
+
+
+def _shingles(numbers: np.ndarray, n: int) -> np.ndarray:
+    """64-bit codes of all sequences of ``n`` words; words are known by number, unknown ones by -1."""
+    found = np.zeros(max(0, len(numbers) - n + 1), np.uint64)
+    for k in range(n if len(found) else 0):
+        found = (found ^ (found >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + numbers[k:k + len(found)].astype(np.uint64) + np.uint64(2)
+    return found
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
-@dataclass
 class ItemIndex:
-    """An inverted index of test items.
+    """Items of similar length: their words with shares, and by word the best share in each block."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray, int]], weights: np.ndarray, mean: float, limits: Limits):
+        """``items`` have an id, their words by number, and the number of words before the answer."""
+        self.ids = [item[0] for item in items]
+        self.lengths = [len(item[1]) for item in items]
+        self.longest = max(self.lengths)
+        self.parts, words, shares = [], [], []
+        for _, numbers, n in items:
+            size = len(numbers) if len(numbers) < limits.exact_below else limits.shingle_words
+            every, question = _shingles(numbers, size), _shingles(numbers[:n], size)
+            self.parts.append((size, question, np.setdiff1d(every, question)))
+            own, times = np.unique(numbers, return_counts=True)
+            scores = weights[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(numbers) / mean))
+            words.append(own)
+            shares.append(scores / scores.sum())
+        self.starts = np.cumsum([0, *map(len, words)])
+        self.words, self.shares = np.concatenate(words), np.concatenate(shares)
+        blocks = np.repeat(np.arange(len(items)) // BLOCK_ITEMS, np.diff(self.starts))
+        order = np.lexsort((blocks, self.words))
+        by_word, blocks = self.words[order], blocks[order]
+        first = np.flatnonzero(np.diff(by_word, prepend=-1) | np.diff(blocks, prepend=-1))
+        self.blocks, self.best = blocks[first], np.maximum.reduceat(self.shares[order], first)
+        self.postings = np.searchsorted(by_word[first], np.arange(len(weights) + 1))
+
+    def search(self, known: np.ndarray, threshold: float) -> np.ndarray:
+        """Places of all items that a passage with the distinct words ``known`` matches well enough."""
+        threshold -= 1e-6
+        at = _ranges(self.postings[known], self.postings[known + 1])
+        reach = np.bincount(self.blocks[at], self.best[at])
+        places = (np.flatnonzero(reach >= threshold)[:, None] * BLOCK_ITEMS + np.arange(BLOCK_ITEMS)).ravel()
+        places = places[places < len(self.ids)]
+        return places[self.scores(places, known) >= threshold]
+
+    def scores(self, places: np.ndarray, known: np.ndarray) -> np.ndarray:
+        at = _ranges(self.starts[places], self.starts[places + 1])
+        owners = np.repeat(np.arange(len(places)), self.starts[places + 1] - self.starts[places])
+        return np.bincount(owners, self.shares[at] * np.isin(self.words[at], known), minlength=len(places))
+
+    def find(self, numbers: np.ndarray, limits: Limits) -> Iterator[tuple[int, float, float, float]]:
+        """(item id, score, question share, answer share) of the items in a text, from its best window."""
+        step = max(PASSAGE_WORDS, self.longest)
+        best: dict[int, tuple[float, float, float]] = {}
+        for start in range(0, len(numbers), step):
+            passage = numbers[start:start + step + self.longest]
+            known = np.unique(passage)
+            for place in self.search(known[known >= 0], limits.min_score):
+                for score, *shares in self._windows(passage, place, limits):
+                    best[place] = max(best.get(place, (0.0, 0.0, 0.0)), (score, *shares))
+        return ((self.ids[place], *values) for place, values in best.items())
+
+    def _windows(self, passage: np.ndarray, place: int, limits: Limits) -> Iterator[tuple[float, float, float]]:
+        size, *parts = self.parts[place]
+        length = self.lengths[place] + limits.stride
+
+        def shares(window: np.ndarray) -> list[float] | None:
+            found = _shingles(window, size)
+            both = [float(np.isin(part, found).mean()) if len(part) else 1.0 for part in parts]
+            return both if both[0] >= limits.min_question and both[1] >= limits.min_answer else None
+
+        if shares(passage):
+            for start in range(0, max(1, len(passage) - self.lengths[place] + 1), limits.stride):
+                window = passage[start:start + length]
+                both, score = shares(window), self.scores(np.array([place]), window)[0]
+                if both and score >= limits.min_score - 1e-6:
+                    yield float(score), *both
 
-    ``postings`` has the items and their shares by word and block; ``block_best`` the greatest
-    share by word (numbered by ``words``; the last row is for all others) and block.
-    """
 
-    ids: list[int]
-    parts: list[tuple[set[bytes], set[bytes]]]
-    words: dict[bytes, int]
-    postings: dict[tuple[int, int], list[tuple[int, float]]]
-    block_best: np.ndarray
-    longest: int
+@dataclass(frozen=True)
+class Items:
+    """Indexes by length class, and the words they know in the order of their numbers."""
+
+    words: list[bytes]
+    indexes: list[ItemIndex]
 
     @classmethod
-    def build(cls, items: list[tuple[int, bytes]], limits: Limits) -> ItemIndex:
-        ids, parts, texts = [], [], []
-        for item_id, text in items:
-            sentences = [s for s in map(words_of, re.split(rb"(?<=[.!?])\s+|\n", text)) if s]
-            words = [w for sentence in sentences for w in sentence]
-            if len(words) >= limits.min_words:
-                # The answer's shingles end in the last sentence, however short that is.
-                all_shingles, n = _shingles(words, limits.shingle_words), len(words) - len(sentences[-1])
-                question = _shingles(words[:n], limits.shingle_words) & all_shingles
-                ids.append(item_id)
-                parts.append((question, all_shingles - question))
-                texts.append(words)
-        counts = Counter(w for words in texts for w in set(words))
+    def of(cls, items: list[tuple[int, list[bytes], int]], counts: dict[bytes, int], n: int, mean: float, limits: Limits) -> Items:
+        """``counts`` says in how many of all ``n`` items a word occurs, and ``mean`` is their mean length."""
         numbers = {w: k for k, w in enumerate(sorted(counts))}
-        postings = defaultdict(list)
-        block_best = np.zeros((len(numbers) + 1, -(-len(texts) // BLOCK_ITEMS)), np.float32)
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        for place, words in enumerate(texts):
-            norm = K1 * (1 - B + B * len(words) / mean)
-            scores = {w: math.log(1 + (len(texts) - counts[w] + 0.5) / (counts[w] + 0.5)) * n * (K1 + 1) / (n + norm)
-                      for w, n in Counter(words).items()}
-            total, block = sum(scores.values()), place // BLOCK_ITEMS
-            for w, score in scores.items():
-                postings[numbers[w], block].append((place, score / total))
-                block_best[numbers[w], block] = max(block_best[numbers[w], block], score / total)
-        return cls(ids, parts, numbers, dict(postings), block_best, max(map(len, texts), default=0))
-
-    def search(self, words: list[bytes], threshold: float, stride: int) -> dict[int, list[tuple[float, int]]]:
-        """Places of all items that some passage matches with ``threshold`` or more: the score and
-        start of every such passage. Passages start every ``stride`` words."""
-        other, size = len(self.words), self.longest + stride
-        numbers = np.fromiter(map(self.words.get, words, repeat(other)), np.int64, len(words))
-        passages = max(1, -(-(len(words) - self.longest) // stride))
-        padded = np.full((passages - 1) * stride + size, other)
-        padded[:len(numbers)] = numbers[:len(padded)]
-        queries = np.sort(np.lib.stride_tricks.sliding_window_view(padded, size)[::stride], axis=1)
-        queries[:, 1:][queries[:, 1:] == queries[:, :-1]] = other  # each word once
-        found: dict[int, list[tuple[float, int]]] = defaultdict(list)
-        for start in range(0, passages, 64):
-            some = queries[start:start + 64]
-            reach = self.block_best[some].sum(axis=1)
-            for row, block in np.argwhere(reach >= threshold - 1e-3):
-                scores = defaultdict(float)
-                for number in some[row].tolist():
-                    for place, score in self.postings.get((number, block), ()):
-                        scores[place] += score
-                for place, score in scores.items():
-                    if score >= threshold:
-                        found[place].append((score, (start + int(row)) * stride))
-        return found
-
-
-def find_items(text: bytes, index: ItemIndex, limits: Limits) -> list[tuple[int, float, float, float]]:
-    """(item id, score, question share, answer share) of every item that ``text`` contains, from
-    the best passage that has both question and answer."""
-    words = words_of(text)
-    if not words or not index.ids:
-        return []
-    hits = []
-    for place, passages in index.search(words, limits.min_score, limits.stride).items():
-        for score, start in sorted(passages, key=lambda p: (-p[0], p[1])):
-            own = _shingles(words[start:start + index.longest + limits.stride], limits.shingle_words)
-            shares = [len(part & own) / len(part) if part else 1.0 for part in index.parts[place]]
-            if shares[0] >= limits.min_question and shares[1] >= limits.min_answer:
-                hits.append((index.ids[place], score, *shares))
-                break
-    return sorted(hits)
-
-
-def _indexes(items: DataFrame, limits: Limits, index_items: int) -> Iterator[ItemIndex]:
-    """Indexes of at most ``index_items`` items each, one after the other, in ``item_id`` order."""
-    items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    last = None
-    while True:
-        rest = items if last is None else items.where(F.col("item_id") > last)
-        rows = rest.groupBy("item_id").agg(F.max("text").alias("text")).orderBy("item_id").limit(index_items).collect()
-        if rows or last is None:
-            yield ItemIndex.build([(row.item_id, row.text.encode()) for row in rows], limits)
-        if len(rows) < index_items:
-            return
-        last = rows[-1].item_id
+        held = np.array([counts[w] for w in numbers], float)
+        weights = np.log(1 + (n - held + 0.5) / (held + 0.5))
+        classes: dict[int, list] = {}
+        for item_id, words, before in items:
+            if words:
+                classes.setdefault(max(6, len(words).bit_length()), []).append(
+                    (item_id, np.array([numbers[w] for w in words], np.int64), before))
+        return cls(list(numbers), [ItemIndex(classes[c], weights, mean, limits) for c in sorted(classes)])
+
+    def finder(self, limits: Limits):
+        """A function from a text to the items in it."""
+        numbers = {w: k for k, w in enumerate(self.words)}
+
+        def find(text: bytes) -> list[tuple[int, float, float, float]]:
+            words = words_of(text)
+            known = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
+            return sorted(hit for index in self.indexes for hit in index.find(known, limits))
+        return find
+
+
+def _split_items(items: DataFrame) -> DataFrame:
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(map(split_item, utf8(batch)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item_id"), pa.array([f[0] for f in found], pa.list_(pa.binary())),
+                 pa.array([f[1] for f in found], pa.int64())], names=["item_id", "words", "before"])
+
+    known = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    return (known.groupBy("item_id").agg(F.max("text").alias("text"))
+            .mapInArrow(split, "item_id long, words array<binary>, before long"))
+
+
+def _indexed(items: DataFrame, limits: Limits, index_words: int) -> Iterator[Items]:
+    """All items in as few parts as hold ``index_words`` words each, weighted over all items."""
+    split = stored(_split_items(items), "item-words")
+    counts = stored(split.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+                    .agg(F.count(F.lit(1)).alias("n")), "item-word-counts")
+    n, words = split.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    parts = max(1, -(-words // index_words))
+    for part in range(parts):
+        own = split.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
+        held = counts.join(own.select(F.explode("words").alias("word")), "word", "left_semi")
+        rows = own.orderBy("item_id").toArrow().to_pylist()
+        yield Items.of([(r["item_id"], r["words"], r["before"]) for r in rows],
+                       {bytes(r.word): r.n for r in held.toLocalIterator()}, n, words / max(1, n), limits)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
-                 index_items: int = INDEX_ITEMS) -> DataFrame:
+                 index_words: int = INDEX_WORDS) -> DataFrame:
     """One row of ``HITS`` for each document and test item that it contains.
 
-    A repeated ``item_id`` counts once, with its greatest text; items without id or text are
+    A repeated ``item_id`` counts once, with its greatest text; items without id, text or words are
     left out. Texts that are null or empty contain nothing. Repeated document rows are each
-    searched.
+    searched. Texts are read once for each ``index_words`` words of all items.
     """
     small_batches(docs.sparkSession)
-    def search(index: ItemIndex):
+
+    def search(part: Items):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            find = part.finder(limits)
             for batch in batches:
                 rows = [(doc_id, *hit) for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch), strict=True)
-                        for hit in find_items(text, index, limits)]
+                        for hit in find(text)]
                 types = [pa.int64()] * 2 + [pa.float64()] * 3
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, types, strict=True)],
@@ -178,7 +227,7 @@ def contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
         return run
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = [docs.mapInArrow(search(index), HITS) for index in _indexes(items, limits, index_items)]
+    found = [docs.mapInArrow(search(part), HITS) for part in _indexed(items, limits, index_words)]
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)
@@ -186,15 +235,17 @@ def contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
 
 
 def without_items(docs: DataFrame, items: DataFrame, limits: Limits = Limits(),
-                  index_items: int = INDEX_ITEMS) -> DataFrame:
+                  index_words: int = INDEX_WORDS) -> DataFrame:
     """The documents that contain none of the test items, with all their columns."""
     small_batches(docs.sparkSession)
-    def select(index: ItemIndex):
+
+    def select(part: Items):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            find = part.finder(limits)
             for batch in batches:
-                yield batch.filter(pa.array([not find_items(t, index, limits) for t in utf8(batch)], pa.bool_()))
+                yield batch.filter(pa.array([not find(t) for t in utf8(batch)], pa.bool_()))
         return run
 
-    for index in _indexes(items, limits, index_items):
-        docs = docs.mapInArrow(select(index), docs.schema)
+    for part in _indexed(items, limits, index_words):
+        docs = docs.mapInArrow(select(part), docs.schema)
     return docs

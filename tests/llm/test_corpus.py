@@ -217,14 +217,33 @@ def test_packed_ids_return_whole_and_in_order(spark, docs, rows, scratch_dir):
 
 def test_benchmark_items_are_found_and_others_left_alone(spark, rows):
     rng = random.Random(9)
-    items = [(k, f"{_prose(rng, 25)}. {_prose(rng, 5)}.") for k in range(12)] + [(99, "too short"), (None, None)]
+    items = [(k, f"{_prose(rng, 25)}. {_prose(rng, 5)}.") for k in range(12)] + [(99, "not there?"), (None, None), (98, ". !")]
+    # Short items count as whole sequences, and a very long one needs no other passages than its own.
+    items += [(50, "Who wrote Dracula? Bram Stoker."), (51, f"{_prose(rng, 5000)}. {_prose(rng, 300)}.")]
     texts = [(k, f"{_prose(rng, 90)} {items[k][1].upper()} {_prose(rng, 200)}") for k in range(10)]
+    texts += [(50, f"{_prose(rng, 300)} who wrote dracula bram stoker {_prose(rng, 9)}"), (51, f"{_prose(rng, 700)} {items[-1][1]} {_prose(rng, 70)}"),
+              (52, "Bram Stoker! Who wrote Dracula?")]
     texts += [(100 + r[0], r[1]) for r in rows]
     frame = spark.createDataFrame(texts, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    found = decontaminate.contaminated(frame, bench, index_items=5).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(10)}
-    assert decontaminate.without_items(frame, bench).where("doc_id < 100").isEmpty()
+    found = decontaminate.contaminated(frame, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in [*range(10), 50, 51]}
+    assert [r.doc_id for r in decontaminate.without_items(frame, bench).where("doc_id < 100").collect()] == [52]
+    # Word weights don't depend on how many items are searched at once.
+    in_parts = decontaminate.contaminated(frame, bench, index_words=200).collect()
+    assert sorted(map(tuple, in_parts)) == sorted(map(tuple, found))
+
+
+def test_blocks_are_skipped_only_without_a_match():
+    rng = np.random.default_rng(5)
+    items = [(k, [b"%d" % w for w in rng.zipf(1.3, rng.integers(8, 60)) % 400], 5) for k in range(300)]
+    counts = Counter(w for _, words, _ in items for w in set(words))
+    found = decontaminate.Items.of(items, counts, len(items), 30.0, decontaminate.Limits())
+    (index,) = found.indexes
+    for _ in range(200):
+        known = np.unique(rng.zipf(1.2, 150) % len(counts))
+        scores = index.scores(np.arange(len(items)), known)
+        assert index.search(known, 0.5).tolist() == np.flatnonzero(scores >= 0.5 - 1e-6).tolist()
 
 
 def test_items_are_found_after_passages_with_their_words_only():
@@ -233,11 +252,13 @@ def test_items_are_found_after_passages_with_their_words_only():
     question = " ".join(f"{a}{b}" for a in "klmnp" for b in ("ora", "ibe", "une", "ast"))
     item = f"{question}. nora kibe last mune pora."
     limits = decontaminate.Limits()
-    index = decontaminate.ItemIndex.build([(7, item.encode()), (8, _prose(rng, 40).encode())], limits)
+    items = [(k, *decontaminate.split_item(t.encode())) for k, t in ((7, item), (8, _prose(rng, 40)))]
+    counts = Counter(w for _, words, _ in items for w in set(words))
+    find = decontaminate.Items.of(items, counts, 2, 40.0, limits).finder(limits)
     for before in range(0, 130):
         for first in ("", f"{question} {_prose(rng, 200)} "):
             text = f"{_prose(rng, before)} {first}{item} {_prose(rng, 150)}"
-            assert [hit[0] for hit in decontaminate.find_items(text.encode(), index, limits)] == [7], (before, first)
+            assert [hit[0] for hit in find(text.encode())] == [7], (before, first)
 
 
 def test_rules_and_links_judge_urls(spark):
