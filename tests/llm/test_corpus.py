@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out cases on small made-up texts."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -86,6 +87,27 @@ def test_rules_keep_prose_in_rare_languages(spark):
     assert {r.doc_id for r in quality.keep_good(frame).collect()} == {t[0] for t in texts}
 
 
+def test_rare_languages_are_judged_alike_with_and_without_a_label(spark):
+    rng = random.Random(6)
+    greek = str.maketrans("abdefghinorstwy", "αβδεφγηινορστωυ")
+    texts = [(k, _prose(rng, 300), "en") for k in range(30)]
+    for start, lang in ((100, "el"), (200, None)):
+        texts += [(start + k, _prose(rng, 300).translate(greek), lang) for k in range(3)]
+        texts += [(start + 50 + k, " ".join(f"{w}$$$|#" for w in _prose(rng, 300).translate(greek).split()), lang) for k in range(3)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    dropped = {t[0] for t in texts} - {r.doc_id for r in quality.keep_good(frame).collect()}
+    assert dropped == {150, 151, 152, 250, 251, 252}
+
+
+def test_distance_equals_its_definition():
+    def entropy(p):
+        return -sum(x * math.log2(x) for x in p if x)
+    p, q = [0.5, 0.5, 0, 0], [0.1, 0.2, 0.7, 0]
+    expected = math.sqrt(entropy([(a + b) / 2 for a, b in zip(p, q, strict=True)]) - (entropy(p) + entropy(q)) / 2)
+    assert quality.jensen_shannon(np.array(p), np.array(q)) == pytest.approx(expected)
+    assert quality.jensen_shannon(np.array(p), np.array(p)) == 0
+
+
 def _line_dedup(rows):
     def key(line):
         line = re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line)
