@@ -302,6 +302,36 @@ def test_personal_data_spans(spark):
     assert found == {0: [("email", 13, 33), ("phone", 38, 55)], 1: [("card", 0, 19)], 2: [("ip", 3, 13)], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_numbers_and_addresses_without_their_mark_are_found(spark):
+    # All addresses and numbers are made up for the test.
+    rng = random.Random(12)
+    texts, planted = [], {}
+    for k in range(1200):
+        number = f"{rng.randint(1, 9)} ({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+        name = "".join(rng.choices("abcdefgh", k=rng.randint(4, 9)))
+        marked = k % 8
+        phone, address = f"{'+' if marked else ''}{number}", f"{name}{'@' if marked else ' [at] '}mail.example.com"
+        text = f"{_prose(rng, 20)} call {phone} or write to {address} {_prose(rng, 5)}"
+        if not marked:
+            planted[k] = {("email", text.index(address), text.index(address) + len(address)),
+                          ("phone", text.index(phone), text.index(phone) + len(phone))}
+        texts.append((k, text, 1))
+    # Other numbers: amounts, years and codes.
+    texts += [(5000 + k, f"{_prose(rng, 20)} {rng.randint(10 ** 7, 10 ** 9)}.{rng.randint(10, 99)} in {rng.randint(1900, 2030)} {_prose(rng, 5)}", 1)
+              for k in range(1200)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, start int").repartition(4)
+    found = {r.doc_id: {(s.kind, s.start, s.end) for s in r.found} for r in personal_data.personal_data(frame).collect()}
+    caught = sum(spans <= found[k] for k, spans in planted.items())
+    assert caught > 0.9 * len(planted)
+    assert sum(bool(found[k]) for k in found if k >= 5000) <= 0.02 * 1200
+
+
+def test_texts_with_very_many_numbers(spark):
+    text = "+1 555 010 9999, " * 20_000
+    (row,) = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.start, s.end) for s in row.base] == [(17 * k, 17 * k + 15) for k in range(20_000)]
+
+
 def test_all_jobs_take_empty_tables(spark, empty, scratch_dir):
     empty.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
