@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import stored
 
-__all__ = ["kept_in_worker", "small_batches", "stored", "table", "utf8"]
+__all__ = ["free_name", "kept_in_worker", "small_batches", "stored", "table", "utf8"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """A text column of an Arrow batch as UTF-8 bytes; null becomes empty."""
     values = batch.column(batch.schema.get_field_index(column))

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions import every
 from larder.llm.common import small_batches, stored, utf8
 from larder.llm.components import connected_components
 
@@ -256,7 +257,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows without a ``doc_id`` all stay; rows that repeat one stay or go together.
     """
-    firsts = (near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-              .select(F.col("doc_id").alias("_first")).distinct())
-    return (docs.join(firsts, docs["doc_id"] == F.col("_first"), "left_semi")
-            .unionByName(docs.where(docs["doc_id"].isNull())))
+    firsts = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return (docs.join(firsts, "doc_id", "left_semi").select(*every(docs))
+            .unionByName(docs.where(F.col("doc_id").isNull())))

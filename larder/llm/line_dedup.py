@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import small_batches, stored, utf8
+from larder.functions import every
+from larder.llm.common import free_name, small_batches, stored, utf8
 
 MIN_CHARS = 10
 SHARD_KEYS = 500_000
@@ -266,17 +267,19 @@ def _changed(filters: DataFrame, new: DataFrame, gone: DataFrame | None, shards:
                   .applyInPandas(change, "shard int, filters array<binary>"), "line-filters")
 
 
-def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None, counted: bool = True) -> DataFrame:
     """``docs`` with ``text`` cut down to the lines that stay, ``n_lines`` before and ``n_dropped``.
 
-    A null text counts as one empty line and comes back empty. Input columns of the two added
-    names are replaced. Rows without a ``doc_id`` keep all lines; rows that repeat a
+    A null text counts as one empty line and comes back empty. Input columns of the two added names
+    are replaced; if not ``counted``, none are added and all input columns stay. Rows without a ``doc_id`` keep all lines; rows that repeat a
     ``doc_id`` are one document and lose the same lines.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    added = ("n_lines", "n_dropped") if counted else ()
+    kept, lines = every(docs, *added), free_name(docs, "dropped_lines")
+    columns = [c for c in docs.columns if c not in added]
     index = index or LineIndex.build(docs)
-    dropped = index.dropped_lines().select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
-    joined = docs.select(*columns).join(dropped, F.col("doc_id") == F.col("_doc_id"), "left")
+    dropped = index.dropped_lines().withColumnRenamed("lines", lines)
+    joined = docs.select(*kept).join(dropped, "doc_id", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,10 +299,10 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> D
                 texts.append(text)
             own = [pa.array(texts, pa.binary()).cast(pa.string()) if name == "text" else batch.column(k)
                    for k, name in enumerate(columns)]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(sizes, pa.int64()), pa.array(lost, pa.int64())],
-                                             names=[*columns, "n_lines", "n_dropped"])
+            counts = [pa.array(sizes, pa.int64()), pa.array(lost, pa.int64())][:len(added)]
+            yield pa.RecordBatch.from_arrays([*own, *counts], names=[*columns, *added])
 
-    schema = docs.select(*columns, F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped")).schema
+    schema = docs.select(*kept, *(F.lit(0).cast("long").alias(c) for c in added)).schema
     for field in schema:
         field.nullable = True
-    return joined.select(*columns, "_lines").mapInArrow(cut, schema)
+    return joined.select(*kept, lines).mapInArrow(cut, schema)

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions import every
 from larder.llm.common import stored
 
 POINTS = 100
@@ -63,8 +64,9 @@ def assign_shards(rows: DataFrame, shards: int, points: int = POINTS) -> DataFra
     """``rows`` with ``shard`` and ``slot`` (0, 1, ... within the shard).
 
     Every row is placed, those with a repeated or null ``doc_id`` too. Rows at one position are
-    ordered by all their columns, so equal input gives an equal result. ``rows`` should be
-    narrow and have none of the columns added here: join texts afterwards.
+    ordered by all their columns, so equal input gives an equal result; rows without a ``doc_id`` get
+    their position from these. Input columns of the two added names are replaced. ``rows`` should be
+    narrow: join texts afterwards.
     """
     placed = ring(shards, points)
     positions, owners = np.array([p for p, _ in placed]), [shard for _, shard in placed]
@@ -73,14 +75,16 @@ def assign_shards(rows: DataFrame, shards: int, points: int = POINTS) -> DataFra
     def arc_of(position: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(positions, position) % len(positions))
 
-    on_ring = rows.withColumn("position", F.xxhash64("doc_id")).withColumn("arc", arc_of("position"))
-    on_ring = stored(on_ring, "ring")
+    row = F.struct(*(c for c in every(rows, "shard", "slot")))
+    position = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(row))
+    on_ring = rows.select(row.alias("row"), position.alias("position"))
+    on_ring = stored(on_ring.withColumn("arc", arc_of("position")), "ring")
     counts = {row.arc: row["count"] for row in on_ring.groupBy("arc").count().collect()}
     pieces = rows.sparkSession.createDataFrame(
         fill(counts, owners, shards), "arc int, first long, end long, shard int, first_slot long")
-    rank = F.row_number().over(Window.partitionBy("arc").orderBy("position", *rows.columns)) - 1
+    rank = F.row_number().over(Window.partitionBy("arc").orderBy("position", "row")) - 1
     ranked = on_ring.withColumn("rank", rank)
     # At most one piece per arc and shard: the ring's size, not the data's.
     return (ranked.join(F.broadcast(pieces), "arc")
             .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
-            .select(*rows.columns, "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot")))
+            .select("row.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot")))

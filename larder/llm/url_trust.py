@@ -20,9 +20,14 @@ from larder.llm.common import stored
 # (verdict, rule): a host with its subdomains, and what the path must start with.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+# Public suffixes of two labels: their domains belong to different people and don't vouch for each other.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "co.kr", "co.in",
+            "co.za", "com.br", "com.ar", "com.mx", "com.tr", "com.cn", "com.tw", "com.hk", "com.sg")
+
 DAMPING = 0.85
-STEPS = 12
-STEPS_PER_WRITE = 4
+# Scores are stored every few steps, and final once no host's changes by more than this.
+STEPS_PER_WRITE = 6
+SETTLED = 0.01
 MIN_DISTRUST = 0.25
 
 # The host of absolute links and of links that keep the page's scheme.
@@ -47,11 +52,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``source``, ``target`` and ``links`` between different hosts.
 
     Besides the links in ``html``, a host and the domain above it vouch for each other, down to
-    domains of two labels.
+    domains of two labels, but not across public ``suffixes``.
     """
     host, _ = host_and_path(F.col("url"))
     linked = (pages.where(F.col("html").contains("//"))
@@ -63,14 +68,15 @@ def host_edges(pages: DataFrame) -> DataFrame:
     domains = (pages.select(host.alias("host")).distinct().where(~F.col("host").rlike(r"^[0-9.:]*$"))
                .select(labels.alias("labels"), F.explode(steps).alias("k"))
                .select(*(F.array_join(F.slice("labels", F.col("k") + i, F.size("labels")), ".").alias(name)
-                         for i, name in enumerate(("source", "target")))).distinct())
+                         for i, name in enumerate(("source", "target")))).distinct()
+               .where(~F.col("target").isin(*suffixes)))
     both = domains.unionByName(domains.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return (linked.unionByName(both.withColumn("links", F.lit(1).cast("long")))
             .where("source != target and source != '' and target != ''")
             .groupBy("source", "target").agg(F.sum("links").alias("links")))
 
 
-def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of every host that either reaches; 1 is an even share."""
     host, path = host_and_path(F.col("url"))
     ruled = pages.select(host.alias("host"), matching_rule(host, path, rules)["verdict"].alias("verdict"))
@@ -83,7 +89,7 @@ def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     totals = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     seeds = stored(seeds.join(totals, "kind").select("host", "kind", (even_share / F.col("n")).alias("seed")), "trust-seeds")
 
-    edges = stored(host_edges(pages), "host-edges")
+    edges = stored(host_edges(pages, suffixes), "host-edges")
     ways = (edges.withColumn("kind", F.lit("trust"))
             .unionByName(edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links",
                                       F.lit("distrust").alias("kind"))))
@@ -94,12 +100,17 @@ def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
 
     scores = seeds.select("host", "kind", F.col("seed").alias("score"))
     start = seeds.select("host", "kind", ((1 - DAMPING) * F.col("seed")).alias("score"))
-    for step in range(1, STEPS + 1):
-        passed = scores.join(ways, ["host", "kind"]).select(
-            F.col("target").alias("host"), "kind", (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        scores = passed.unionByName(start).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_WRITE == 0:
-            scores = stored(scores, "trust")
+    while True:
+        before = scores
+        for _ in range(STEPS_PER_WRITE):
+            passed = scores.join(ways, ["host", "kind"]).select(
+                F.col("target").alias("host"), "kind", (DAMPING * F.col("score") * F.col("share")).alias("score"))
+            scores = passed.unionByName(start).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "trust")
+        changes = (scores.unionByName(before.withColumn("score", -F.col("score")))
+                   .groupBy("host", "kind").agg(F.abs(F.sum("score")).alias("change")))
+        if changes.where(F.col("change") > SETTLED).isEmpty():
+            break
     of = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
     return scores.groupBy("host").agg(*of.values())
 

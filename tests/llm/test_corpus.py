@@ -293,6 +293,37 @@ def test_rules_and_links_judge_urls(spark):
         4: ("", "", None, "allow"), 5: ("farm.test", "/p", None, "block"), 6: ("calm.test", "/p", None, "allow")}
 
 
+def test_trust_equals_page_rank_on_a_long_path(spark):
+    # The hosts are made up for the test: a chain of links from a trusted host, and domains under one public suffix.
+    names = [f"h{k}x.test" for k in range(25)]
+    pages = [(0, "https://good.org/fr/", f'<a href="https://{names[0]}/">x</a>')]
+    pages += [(k + 1, f"https://{a}/", f'<a href="https://{b}/">x</a>') for k, (a, b) in enumerate(zip(names, [*names[1:], names[0]], strict=True))]
+    pages += [(90, "https://www.one.co.uk/", None), (91, "https://two.co.uk/", None)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.host: r.trust for r in url_trust.host_trust(frame).collect()}
+    hosts = ["good.org", *names]
+    rank = {h: 28.0 * (h == "good.org") for h in hosts}
+    for _ in range(400):
+        passed = {b: 0.85 * rank[a] for a, b in zip(names, [*names[1:], names[0]], strict=True)}
+        passed[names[0]] += 0.85 * rank["good.org"]
+        rank = {h: passed.get(h, 0) + 0.15 * 28.0 * (h == "good.org") for h in hosts}
+    assert all(abs(found[h] - rank[h]) < 0.03 for h in hosts)
+    linked = {(r.source, r.target) for r in url_trust.host_edges(frame).collect()}
+    assert ("www.one.co.uk", "one.co.uk") in linked and not any("co.uk" in pair for pair in linked)
+
+
+def test_columns_with_clashing_names_stay(spark):
+    texts = [(k, "a line that both documents hold\nand one more", 77, "x", "y", "z", 5, 6) for k in range(2)] + [(None, None, 77, "x", "y", "z", 5, 6)] * 3
+    frame = spark.createDataFrame(texts, "doc_id long, text string, n_lines int, _first string, _doc_id string, dropped_lines string, position int, arc int")
+    cut = line_dedup.without_repeated_lines(frame, counted=False)
+    assert cut.columns == frame.columns and {r.n_lines for r in cut.collect()} == {77}
+    one = jaccard_join.one_of_each(frame)
+    assert one.columns == frame.columns and one.count() == 4
+    placed = sharding.assign_shards(frame.drop("text"), 2).collect()
+    assert sorted((r.shard, r.slot) for r in placed) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
+    assert {(r.position, r.arc, r._doc_id) for r in placed} == {(5, 6, "y")}
+
+
 def test_personal_data_spans(spark):
     # All addresses and numbers are made up for the test.
     texts = ["write to é.x a.b@mail.example.com, or +1 (682) 555-5413 now", "4111 1111 1111 1111 and 4111111111111112", "at 10.0.0.255 not 10.0.0.256",
