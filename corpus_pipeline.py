@@ -15,7 +15,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier document holds."""
-    return line_dedup.without_repeated_lines(docs).select(*docs.columns)
+    return line_dedup.without_repeated_lines(docs, counted=False)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
