@@ -1,18 +1,22 @@
 """N-gram Jaccard join: which documents share at least 80 % of their 5-word shingles.
 
 Documents with equal shingle sets become one. The rest are partitioned into groups of similar
-documents, and only within groups are sets compared:
+documents, and a document is compared only with groups that may hold a partner:
 
 1. Each set gets 160 min-hashes in 40 bands of 4. Two sets at the threshold agree on some band
    except once in 10^9; such sets are tied if a 128-bit sketch finds them similar too: first each
    set with the first of its band, then those that differ from it with all others of the band.
-   Tied sets form a group, large ones in several blocks.
-2. A group is a matrix of tokens (shingles) by documents. Its token union bounds how much any
-   document can share with the others: one that shares too little with all of them together is
-   never compared. For the documents left, one matrix product gives all overlaps, exactly.
+   Tied sets form a family.
+2. A family is partitioned into groups of bounded size, sets with equal min-hashes together. Each
+   group is compared at once, along with a few sets of the whole family, its hubs: what is close
+   to a hub is thereby linked across all groups.
+3. The token-group matrix stores, for every token (shingle) of a family, the groups whose token
+   union holds it. Summed over a document's tokens it gives the most that the document can share
+   with any member of each group. Only groups where that is enough, and that are not linked with
+   the document already, are opened and compared with it exactly.
 
 Links found there are joined into components. Sets are compared pair by pair only inside a
-task; the links of a block leave it as a spanning forest, so no row exists per pair.
+task; the links of a group leave it as a spanning forest, so no row exists per pair.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import every
@@ -35,8 +39,10 @@ PERCENT = 80
 BANDS, ROWS = 40, 4
 # Agreeing sketch bits of two sets, from 64 (nothing in common) to 128 (equal): at 0.45.
 SIMILAR_BITS = 93
-# Sets, and shingles in them, that a task compares at once with as many others.
-BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
+# Sets of a mixed band that a task compares at once with as many others.
+BLOCK = 1000
+# Sets in a group, the shingles for each of them on average, and the hubs of a family.
+GROUP, SET_SHINGLES, HUBS = 500, 1000, 16
 
 _RANDOM = np.random.default_rng(7)
 _XOR = _RANDOM.integers(0, 2 ** 32, BANDS * ROWS, np.uint32)
@@ -200,7 +206,7 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return root
 
 
-def _linked_in_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _linked_in_group(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("doc_id")
     ids = rows["doc_id"].to_numpy()
     root = linked([np.asarray(s).view(np.uint64) for s in rows["tokens"]])
@@ -208,12 +214,127 @@ def _linked_in_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _parts(size: int) -> Column:
+    """How many parts of ``size`` sets the rows need; long sets count several times."""
+    return F.ceil(F.greatest(F.count(F.lit(1)), F.sum("n_shingles") / SET_SHINGLES) / size).cast("int")
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+
+
+def _partitioned(families: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``family``, ``group_no`` from 0, the family's number of ``groups``, and ``hub``."""
+    known = families.join(sets.select("doc_id", "n_shingles", F.col("bands")[0].alias("band")), "doc_id")
+    whole = known.groupBy("family").agg(_parts(size).alias("shelves"), F.count(F.lit(1)).alias("n"))
+    shelved = stored(known.join(whole, "family")
+                     .withColumn("shelf", F.pmod("band", F.col("shelves")).cast("int")), "family-shelves")
+    # A shelf holds equal min-hashes; one with too many sets is split.
+    shelves = shelved.groupBy("family", "shelf").agg(_parts(size).alias("parts"))
+    family = Window.partitionBy("family")
+    shelves = shelves.select(
+        "family", "shelf", "parts", F.sum("parts").over(family).cast("int").alias("groups"),
+        (F.sum("parts").over(family.orderBy("shelf")) - F.col("parts")).cast("int").alias("start"))
+    return shelved.join(shelves, ["family", "shelf"]).select(
+        "doc_id", "family", (F.col("start") + _part("parts")).alias("group_no"), "groups",
+        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < HUBS).alias("hub"))
+
+
+def token_groups(members: DataFrame) -> DataFrame:
+    """The token-group matrix: ``family``, ``token``, ``chunk`` and ``holders``, the groups whose
+    token union holds the token, as one bit for each of the chunk's 64 groups."""
+    return (members.select("family", "group_no", F.explode("tokens").alias("token"))
+            .groupBy("family", "token", F.expr("group_no div 64").alias("chunk"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, group_no % 64)")).alias("holders")))
+
+
+def _sums_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every document, how many of its tokens each later group's union holds."""
+    for batch in batches:
+        rows, groups, shared = [], [], []
+        for row, found in enumerate(batch.column("found")):
+            held = found.values.to_numpy(zero_copy_only=False)
+            sums = np.array([np.count_nonzero(held >> k & 1) for k in range(64)])
+            hit = np.flatnonzero(sums)
+            rows += [row] * len(hit)
+            groups += hit.tolist()
+            shared += sums[hit].tolist()
+        chunk = batch.column("chunk").to_numpy()[rows] if rows else np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "family", "n", "component")),
+             pa.array(64 * chunk + np.array(groups, np.int64), pa.int64()), pa.array(shared, pa.int64())],
+            names=["doc_id", "family", "n", "component", "group_no", "shared"])
+
+
+def opened_groups(members: DataFrame, matrix: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``family`` and ``group_no`` of the later groups that may hold a new link of a document.
+
+    A link needs ``percent`` of the union in common. The document's overlap with a group's token
+    union and the group's set sizes bound that for all members at once.
+    """
+    held = (members.select("doc_id", "family", "group_no", "component", F.size("tokens").cast("long").alias("n"),
+                           F.explode("tokens").alias("token"))
+            .join(matrix, ["family", "token"])
+            # A pair of groups is searched from the earlier one.
+            .withColumn("later", F.expr("CASE WHEN chunk > group_no div 64 THEN holders WHEN chunk = group_no div 64 "
+                                        "THEN holders & shiftleft(-2L, group_no % 64) ELSE 0L END"))
+            .where("later != 0"))
+    sums = (held.groupBy("doc_id", "family", "n", "component", "chunk").agg(F.collect_list("later").alias("found"))
+            .mapInArrow(_sums_by_group, "doc_id long, family long, n long, component long, group_no long, shared long"))
+    size = F.size("tokens").cast("long")
+    groups = members.groupBy("family", "group_no").agg(
+        F.min(size).alias("smallest"), F.max(size).alias("largest"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    possible = (F.lit(100 + percent) * F.col("shared") >= percent * (F.col("n") + F.col("smallest"))) & (
+        100 * F.col("shared") >= percent * F.col("n")) & (100 * F.col("largest") >= percent * F.col("n")) & (
+        percent * F.col("smallest") <= 100 * F.col("n"))
+    linked_already = (F.col("low") == F.col("component")) & (F.col("high") == F.col("component"))
+    return (sums.join(groups, ["family", "group_no"]).where(possible & ~linked_already)
+            .select("doc_id", "family", F.col("group_no").cast("int").alias("group_no")))
+
+
+def _links(docs: DataFrame, families: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that are linked with another."""
+    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text).view(np.int64) for text in utf8(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(found, pa.list_(pa.int64()))], names=[*columns, "tokens"])
+
+    columns = ["doc_id", "family", "group_no", "groups", "hub"]
+    members = stored(docs.select(F.col("doc_id").cast("long"), "text").join(_partitioned(families, sets, size), "doc_id")
+                     .select(*columns, "text")
+                     .mapInArrow(tokens, "doc_id long, family long, group_no int, groups int, hub boolean, tokens array<long>"),
+                     "group-members")
+    compared = ["doc_id", "family", "group_no", "tokens"]
+    hubs = (members.where("hub and groups > 1").withColumnRenamed("group_no", "own")
+            .withColumn("group_no", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).where("group_no != own"))
+    near = connected_components(
+        members.select(*compared).unionByName(hubs.select(*compared))
+        .groupBy("family", "group_no").applyInPandas(_linked_in_group, "a long, b long"))
+
+    several = stored(members.where("groups > 1").join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .select(*compared, F.coalesce("component", "doc_id").alias("component")), "searched-groups")
+    opened = stored(opened_groups(several, stored(token_groups(several), "token-groups")), "opened-groups")
+    # Many documents may open one group: each part of them meets the whole group.
+    sizes = (opened.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("family", "group_no")
+             .agg(_parts(size).alias("parts")))
+    queries = (opened.join(sizes, ["family", "group_no"]).withColumn("part", _part("parts"))
+               .join(several.select("doc_id", "tokens"), "doc_id"))
+    held = (several.join(sizes, ["family", "group_no"])
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    across = (queries.select(*compared, "part").unionByName(held.select(*compared, "part"))
+              .groupBy("family", "group_no", "part").applyInPandas(_linked_in_group, "a long, b long"))
+    return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
+
+
+def near_duplicates(docs: DataFrame, group_size: int = GROUP) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, the own one included. A
     document without words is linked with nothing. Rows that repeat a ``doc_id`` count as one
-    document if their texts are equal; rows without one have no component.
+    document if their texts are equal; rows without one have no component. ``group_size`` is
+    the number of sets in a group; it changes the cost, not the result.
     """
     found = stored(sketches(docs), "sketches")
     with_words = found.where("n_shingles > 0 and doc_id is not null")
@@ -222,28 +343,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(with_words.join(first, key).where(F.col("doc_id") == F.col("first")).drop("first")
                   .dropDuplicates(key), "distinct-sets")
     families = stored(_similar_groups(sets), "families")
-
-    # A family that fits into one block is compared at once; a larger one by pairs of its blocks.
-    sizes = families.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("family").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    members = families.join(sizes, "family").select("doc_id", "family", pairs.alias("pairs"))
-
-    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(text).view(np.int64) for text in utf8(batch)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("family"), batch.column("pairs"),
-                 pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "family", "pairs", "tokens"])
-
-    pair_type = "array<struct<i: int, j: int>>"
-    compared = (docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
-                .mapInArrow(tokens, f"doc_id long, family long, pairs {pair_type}, tokens array<long>")
-                .select("doc_id", "family", F.explode("pairs").alias("pair"), "tokens")
-                .groupBy("family", "pair").applyInPandas(_linked_in_block, "a long, b long"))
-    components = connected_components(compared).withColumnRenamed("node", "first")
+    components = _links(docs, families, sets, group_size).withColumnRenamed("node", "first")
     classes = first.join(components, "first", "left").select(
         *key, F.coalesce("component", "first").alias("component"))
     return (found.join(classes, key, "left")

@@ -170,6 +170,47 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert {r.doc_id for r in jaccard_join.one_of_each(docs).collect()} == set(component.values())
 
 
+def test_links_across_the_groups_of_a_family(spark):
+    """A chain of edits, loose relatives and near copies of one text, in groups of a few sets each."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+    texts, chain = [], list(base)
+    for _ in range(150):  # each differs from the last by two words, so only neighbours are linked
+        chain = list(chain)
+        for _ in range(2):
+            chain[rng.randrange(300)] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(chain))
+    for edits, copies in ((3, 100), (9, 150)):
+        for _ in range(copies):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(300)] = f"y{rng.randrange(10 ** 6)}"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if 100 * len(x & y) >= 80 * len(x | y)]
+    component = list(range(len(sets)))
+    while any(component[a] != component[b] for a, b in links):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert len(set(component)) > 1
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for size in (5, 60):
+        found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(frame, size).collect()}
+        assert found == dict(enumerate(component))
+
+
+def test_only_groups_with_enough_in_common_are_opened(spark):
+    members = spark.createDataFrame(
+        [(1, 0, 0, list(range(10)), 1), (2, 0, 1, [*range(9), 20], 2),  # 9 of 11 in common
+         (3, 0, 2, [*range(5), *range(30, 35)], 3), (4, 0, 70, list(range(10)) + [40], 4),
+         (5, 0, 71, list(range(9)), 1), (6, 0, 72, list(range(40)), 6)],  # linked already; too large
+        "doc_id long, family long, group_no int, tokens array<long>, component long")
+    opened = jaccard_join.opened_groups(members, jaccard_join.token_groups(members)).collect()
+    assert {(r.doc_id, r.group_no) for r in opened if r.doc_id == 1} == {(1, 1), (1, 70)}
+    assert not [r for r in opened if 3 in (r.doc_id, r.group_no + 1) or r.group_no == 72]
+
+
 def test_similar_sets_meet_in_bands_full_of_others(spark):
     # Sketches are random, so unlike each other, but for pairs that differ in one bit.
     bits = np.random.default_rng(6).integers(-2 ** 63, 2 ** 63, (2400, 2))
