@@ -293,6 +293,19 @@ def opened_groups(members: DataFrame, matrix: DataFrame, percent: int = PERCENT)
             .select("doc_id", "family", F.col("group_no").cast("int").alias("group_no")))
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a ``doc_id`` in ``ids``, and a few others.
+
+    Keeps texts without a partner out of the shuffle. The ids are marked in a table of 2^20
+    words of 64 bits, small enough to broadcast at any size; a fuller table lets more others by.
+    """
+    docs, ids = (df.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))) for df in (docs, ids))
+    words = (ids.groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("marks")))
+    return (docs.join(F.broadcast(words), F.expr("place div 64 = word"))
+            .where("getbit(marks, cast(place % 64 AS int)) = 1").drop("place", "word", "marks"))
+
+
 def _links(docs: DataFrame, families: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """``node`` and ``component`` of all sets that are linked with another."""
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,7 +315,8 @@ def _links(docs: DataFrame, families: DataFrame, sets: DataFrame, size: int) ->
                 [*(batch.column(c) for c in columns), pa.array(found, pa.list_(pa.int64()))], names=[*columns, "tokens"])
 
     columns = ["doc_id", "family", "group_no", "groups", "hub"]
-    members = stored(docs.select(F.col("doc_id").cast("long"), "text").join(_partitioned(families, sets, size), "doc_id")
+    texts = _likely(docs.select(F.col("doc_id").cast("long"), "text"), families)
+    members = stored(texts.join(_partitioned(families, sets, size), "doc_id")
                      .select(*columns, "text")
                      .mapInArrow(tokens, "doc_id long, family long, group_no int, groups int, hub boolean, tokens array<long>"),
                      "group-members")
