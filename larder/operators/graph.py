@@ -1,10 +1,17 @@
-"""How groups relate through shared materials: pairwise overlap and transitive clusters."""
+"""How groups relate through shared materials, and names through shared codes."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions import material_key
+from larder.operators.quality import lower_headers
+from larder.session import stored
+
 
 def group_overlap(membership: DataFrame) -> DataFrame:
     """Unordered pairs of groups sharing members, with the number they share.
@@ -26,6 +33,27 @@ def group_overlap(membership: DataFrame) -> DataFrame:
             .agg(F.sum("materials").cast("bigint").alias("shared")))
 
 
+def linked_labels(links: DataFrame) -> DataFrame:
+    """``(item, label)``: the smallest item that each one reaches through shared links.
+
+    ``links`` has rows of ``(item, link)``; items with a link in common belong together. Every item
+    starts with itself as its label. Each round a link takes the smallest label of its items, an item
+    the smallest of its links, and then its label's own label, which shortens long chains. Labels only
+    ever get smaller, so this ends. Each round's labels are stored, which keeps the plan short.
+    """
+    labels = links.select("item", F.col("item").alias("label")).distinct()
+    while True:
+        of_link = links.join(labels, "item").groupBy("link").agg(F.min("label").alias("label"))
+        near = stored(links.join(of_link, "link").groupBy("item").agg(F.min("label").alias("near")), "near-labels")
+        ahead = near.select(F.col("item").alias("near"), F.col("near").alias("ahead"))
+        moved = stored(labels.join(near, "item").join(ahead, "near")
+                       .select("item", F.col("ahead").alias("label"), (F.col("ahead") < F.col("label")).alias("moved")),
+                       "labels")
+        labels = moved.select("item", "label")
+        if moved.where("moved").isEmpty():
+            return labels
+
+
 def group_clusters(groups: DataFrame, membership: DataFrame) -> DataFrame:
     """Clusters of groups linked, directly or through chains, by shared materials.
 
@@ -57,3 +85,34 @@ def group_clusters(groups: DataFrame, membership: DataFrame) -> DataFrame:
                     F.col("cluster_size").cast("bigint").alias("cluster_size"),
                     F.coalesce(F.col("cluster_members"), F.lit(0)).cast("bigint")
                     .alias("cluster_members")))
+
+
+def one_material(raw: DataFrame, counts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Stocked names that are one material by the codes they share, and their needless reorders.
+
+    Names belong together if they share a material code, or a supplier with its catalogue number, also
+    through other names; empty codes link nothing. ``material`` is the first name of such a set.
+    ``false_alarm`` marks names to reorder whose material has more units than any of its minimums.
+    """
+    def code(*headers: str) -> DataFrame:
+        filled = reduce(and_, (F.col(h) != "" for h in headers))
+        link = F.struct(F.lit(len(headers)).alias("kind"), *[F.col(h).alias(f"part{i}") for i, h in enumerate(headers)])
+        return export.where(filled).select("item", F.to_json(link).alias("link"))
+
+    export = lower_headers(raw).select(material_key(F.col("matname")).alias("item"), "matcode", "suppcode", "catno")
+    export = export.where(F.col("item").isNotNull()).distinct()
+    codes = stored(code("matcode").unionByName(code("suppcode", "catno")).distinct(), "material-codes")
+    shared = codes.groupBy("link").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("link")
+    labels = linked_labels(stored(codes.join(shared, "link").select("item", "link"), "shared-codes"))
+
+    minimum = thresholds.groupBy("material_name").agg(F.max("min_stock").alias("own_minimum"))
+    names = stored(counts.join(labels.withColumnRenamed("item", "material_name"), "material_name", "left")
+                   .join(minimum, "material_name", "left")
+                   .select("material_name", F.coalesce("label", "material_name").alias("material"), "unit_count",
+                           "own_minimum"), "named-materials")
+    materials = names.groupBy("material").agg(F.count(F.lit(1)).alias("names"), F.sum("unit_count").alias("material_units"),
+                                              F.max("own_minimum").alias("minimum"))
+    low = F.coalesce(F.col("unit_count") <= F.col("own_minimum"), F.lit(False))
+    still_low = F.coalesce(F.col("material_units") <= F.col("minimum"), F.lit(False))
+    return names.join(materials, "material").select("material_name", "material", "names", "unit_count", "material_units",
+                                                    (low & ~still_low).alias("false_alarm"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import day_start, material_key, nan_to_null, to_date_value
@@ -69,3 +69,29 @@ def expiry_shortage_forecast(stock_count: DataFrame, units: DataFrame, as_of: st
     return stock_count.join(steps, "material_name", "left").select(
         "material_name", "unit_count", "min_stock", unexpired.alias("unexpired_units"),
         F.when(unexpired <= F.col("min_stock"), F.lit(to_date_value(as_of))).otherwise(short).alias("shortage_date"))
+
+
+def stock_valuation(units: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per material, what its usable units are worth and what has been lost to expiry.
+
+    A unit costs the lowest price that its own supplier offers for the material, else the lowest of
+    any supplier. Units without a price add nothing and are counted in ``unpriced_units``.
+
+    Units are counted per supplier and expiry flag before they meet the offers.
+    """
+    priced = (offers.select(material_key(F.col("material_name")).alias("material_name"), "supplier_code",
+                            nan_to_null(F.col("unit_cost")).alias("unit_cost")).where(F.col("unit_cost").isNotNull())
+              .groupBy("material_name", "supplier_code").agg(F.min("unit_cost").alias("own_cost")))
+    lowest = priced.groupBy("material_name").agg(F.min("own_cost").alias("lowest_cost"))
+    counted = (units.where(F.col("material_name").isNotNull())
+               .groupBy("material_name", "supplier_code", "expired").agg(F.count(F.lit(1)).alias("units")))
+    cost = F.coalesce("own_cost", "lowest_cost")
+
+    def value(expired: str) -> Column:
+        return F.sum(F.when(F.col("expired") == expired, F.coalesce(F.col("units") * cost, F.lit(0.0))).otherwise(0.0))
+
+    return (counted.join(priced, ["material_name", "supplier_code"], "left").join(lowest, "material_name", "left")
+            .groupBy("material_name").agg(
+                F.sum("units").alias("units"),
+                F.sum(F.when(cost.isNull(), F.col("units")).otherwise(0)).alias("unpriced_units"),
+                value("No").alias("usable_value"), value("Yes").alias("expired_value")))

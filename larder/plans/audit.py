@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import to_date_value
-from larder.operators import graph, groups, matching, orders, quality, reconcile, site
+from larder.operators import graph, groups, matching, orders, quality, recall, reconcile, site
 from larder.operators.ordering import sorted_once
 from larder.sources.ingest import (
     group_names,
@@ -240,6 +240,20 @@ class Audit:
         """Per group, how many units to order and what they cost."""
         return orders.group_reorder_value(self.group_low_stock(), self.purchase_orders(offers))
 
+    def stock_valuation(self, offers: DataFrame) -> DataFrame:
+        """Per material, the value of usable and of expired units at the suppliers' prices."""
+        return orders.stock_valuation(self.named_units, offers)
+
+    def recall(self, notice: str) -> tuple[DataFrame, DataFrame]:
+        """The units of recalled lots, and per material what their recall leaves."""
+        units = stored(recall.mark_recalled(self.stock_raw, notice), "recall")
+        effects = stored(recall.recall_effects(units, self.membership, self.thresholds), "recall-effects")
+        return recall.units_to_pull(units, effects), effects
+
+    def one_material(self) -> DataFrame:
+        """Stocked names with the material they belong to by shared codes."""
+        return graph.one_material(self.stock_raw, self.counts, self.thresholds)
+
     def expiry_shortage_forecast(self) -> DataFrame:
         """The day on which expiry alone brings each material down to its minimum."""
         return orders.expiry_shortage_forecast(self.stock_count(), self.named_units, self.as_of)

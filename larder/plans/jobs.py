@@ -363,6 +363,27 @@ def purchase_order_run(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     return runs.purchase_order_run(audit, _offers(spark, data_dir), _root(spark, output_root, "orders"))
 
 
+def stock_valuation_run(spark: SparkSession, data_dir: str, as_of: AsOf = None,
+                        output_root: str | None = None) -> DataFrame:
+    """Write and return what each material's usable and expired units are worth."""
+    audit = Audit.from_folder(spark, data_dir, as_of)
+    return runs.stock_valuation_run(audit, _offers(spark, data_dir), _root(spark, output_root, "valuation"))
+
+
+def lot_recall_run(spark: SparkSession, data_dir: str, as_of: AsOf = None, notice: str = "lot recalled by supplier",
+                   output_root: str | None = None) -> DataFrame:
+    """Write and return the units of all lots that a comment with ``notice`` recalls."""
+    audit = Audit.from_folder(spark, data_dir, as_of)
+    return runs.lot_recall_run(audit, notice, _root(spark, output_root, "recall"))
+
+
+def material_identity_run(spark: SparkSession, data_dir: str, as_of: AsOf = None,
+                          output_root: str | None = None) -> DataFrame:
+    """Write and return which stocked names are one material by the codes they share."""
+    audit = Audit.from_folder(spark, data_dir, as_of)
+    return runs.material_identity_run(audit, _root(spark, output_root, "identity"))
+
+
 def stock_export_repair(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write and return the export with one spelling per name and no repeats; unusable rows go apart."""
     raw = read_table(spark, table_path(data_dir, STOCK_TABLE))

@@ -444,3 +444,50 @@ SELECT header, 'blank' AS problem FROM headers WHERE trim(header) = ''
 UNION ALL
 SELECT header, 'case_clash' FROM headers
 WHERE lower(header) IN (SELECT lower(header) FROM headers GROUP BY 1 HAVING count(*) > 1)"""
+
+
+STOCK_VALUATION_RUN_SQL = _with("""
+, offers AS (
+    SELECT lower(material_name) AS material_name, supplier_code, unit_cost FROM supplier_offers
+    WHERE unit_cost IS NOT NULL AND NOT isnan(unit_cost)),
+priced AS (
+    SELECT material_name, expired, coalesce(
+        (SELECT min(unit_cost) FROM offers o WHERE o.material_name = u.material_name AND o.supplier_code = u.supplier_code),
+        (SELECT min(unit_cost) FROM offers o WHERE o.material_name = u.material_name)) AS price
+    FROM flagged_units u WHERE material_name IS NOT NULL)
+SELECT material_name, count(*) AS units, count(*) FILTER (price IS NULL) AS unpriced_units,
+       coalesce(fsum(price) FILTER (expired = 'No'), 0) AS usable_value,
+       coalesce(fsum(price) FILTER (expired = 'Yes'), 0) AS expired_value
+FROM priced GROUP BY 1""")
+
+LOT_RECALL_RUN_SQL = _with("""
+, noting AS (
+    SELECT *, regexp_replace(material_name, '^\\s+|\\s+$', '', 'g') AS folded,
+           coalesce(contains(lower(comments), 'lot recalled by supplier'), false) AS noted FROM flagged),
+marked AS (
+    SELECT *, noted OR EXISTS (SELECT 1 FROM noting o WHERE o.noted AND o.lot_number = n.lot_number
+                               AND o.folded = n.folded) AS recalled FROM noting n),
+remains AS (SELECT material_name, count(*) FILTER (NOT recalled) AS remaining FROM marked GROUP BY 1)
+SELECT inventory_id, material_name, lot_number, location, noted,
+       coalesce((SELECT list(group_name ORDER BY group_name) FROM membership m WHERE m.material_name = u.material_name), [])
+           AS groups, remaining,
+       EXISTS (SELECT 1 FROM thresholds t WHERE t.material_name = u.material_name AND t.min_stock >= remaining) AS low_after
+FROM marked u LEFT JOIN remains USING (material_name) WHERE recalled""")
+
+MATERIAL_IDENTITY_RUN_SQL = _with("""
+, codes AS (
+    SELECT DISTINCT lower(matname) AS name, [matcode] AS code FROM stock_export WHERE matcode <> '' AND matname IS NOT NULL
+    UNION SELECT lower(matname), [suppcode, catno] FROM stock_export
+    WHERE suppcode <> '' AND catno <> '' AND matname IS NOT NULL),
+linked AS (SELECT DISTINCT a.name, b.name AS other FROM codes a JOIN codes b ON a.code = b.code AND a.name <> b.name),
+reached AS (
+    SELECT material_name AS name, material_name AS other FROM counts
+    UNION SELECT r.name, l.other FROM reached r JOIN linked l ON r.other = l.name),
+sets AS (
+    SELECT name, min(other) AS material, count(*) AS names, sum(c.unit_count)::BIGINT AS material_units,
+           max((SELECT max(min_stock) FROM thresholds t WHERE t.material_name = r.other)) AS minimum
+    FROM reached r JOIN counts c ON c.material_name = r.other GROUP BY 1)
+SELECT c.material_name, material, names, c.unit_count, material_units,
+       EXISTS (SELECT 1 FROM stock_count s WHERE s.material_name = c.material_name AND s.order_now)
+           AND NOT coalesce(minimum >= material_units, false) AS false_alarm
+FROM counts c JOIN sets ON name = c.material_name""").replace("WITH", "WITH RECURSIVE", 1)

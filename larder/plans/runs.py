@@ -159,6 +159,33 @@ def purchase_order_run(audit: Audit, offers: DataFrame, output_root: str, fmt: s
     return _union([read_report(audit.spark, path, lines.schema, fmt).select(*every(lines)) for path in paths])
 
 
+def stock_valuation_run(audit: Audit, offers: DataFrame, output_root: str, fmt: str = "parquet") -> DataFrame:
+    """Write the value of each material's stock for the date and return it as stored."""
+    value = audit.stock_valuation(offers).orderBy("material_name")
+    path = write_report(value, output_root, "stock_valuation", audit.as_of, fmt)
+    return read_report(audit.spark, path, value.schema, fmt)
+
+
+def lot_recall_run(audit: Audit, notice: str, output_root: str) -> DataFrame:
+    """Write the units to pull, shelf by shelf, and the materials that run low without them.
+
+    Returns the stored units.
+    """
+    units, effects = audit.recall(notice)
+    units = units.orderBy("location", "material_name", "inventory_id")
+    path = write_report(units, output_root, "recalled_units", audit.as_of)
+    low = effects.where("low_after").drop("low_after").orderBy("material_name")
+    write_report(low, output_root, "low_after_recall", audit.as_of)
+    return read_report(audit.spark, path, units.schema)
+
+
+def material_identity_run(audit: Audit, output_root: str, fmt: str = "parquet") -> DataFrame:
+    """Write which stocked names are one material, and return the table as stored."""
+    names = audit.one_material().orderBy("material", "material_name")
+    path = write_report(names, output_root, "material_identity", audit.as_of, fmt)
+    return read_report(audit.spark, path, names.schema, fmt)
+
+
 def stock_changes_run(earlier: DataFrame, later: DataFrame, output_root: str, as_of: str | dt.date,
                       fmt: str = "parquet") -> DataFrame:
     """Write which units arrived, left or changed between two exports, for the later one's date."""

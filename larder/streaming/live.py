@@ -171,3 +171,63 @@ def export_rows_per_window(spark: SparkSession, stream: DataFrame, work_dir: str
     updates = export_window_updates(stream, minutes)
     _run(updates, f"{work_dir}/checkpoint/export_windows", "update", _changelog_sink(sink, ["window_start"]))
     return latest_rows(spark, sink, ["window_start"], updates.schema)
+
+
+# What makes up a unit's state. The newest row wins, and among equally new ones the greatest.
+UNIT_STATE = ("exported_at", "matname", "location_code", "status", "breakcase")
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    return states.groupBy("unit_id").agg(F.max("state").alias("state"))
+
+
+def _unit_states(changes: DataFrame) -> DataFrame:
+    """``unit_id`` and its greatest ``state`` among the rows of a feed; rows without an id are left out."""
+    rows = lower_headers(changes).where(F.col("inventoryid").isNotNull())
+    return _newest(rows.select(F.col("inventoryid").alias("unit_id"), F.struct(*UNIT_STATE).alias("state")))
+
+
+def _stored_states(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The newest whole table of units and the changes written since, one row per unit.
+
+    A change that the table already holds, or a late one, loses against the newer state.
+    """
+    until = _last_snapshot(spark, sink)
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{sink}/changes/slot=-1")
+    states = spark.read.schema(schema).parquet(f"{sink}/changes").select("unit_id", "state")
+    if until >= 0:
+        states = states.unionByName(spark.read.schema(schema).parquet(_unit_table(sink, until)))
+    return _newest(states)
+
+
+def _unit_table(sink: str, until: int) -> str:
+    return f"{sink}/table_{(until + 1) // SNAPSHOT_BATCHES % 2}"
+
+
+def stream_unit_state(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
+    """Keep where each unit is, and in what state, current from a feed of changes; return it.
+
+    The feed has an export's columns, with several rows to an ``inventoryid``. Rows may come in any order
+    and however late: the one with the latest ``exported_at`` counts.
+
+    Each batch writes its units' newest rows to one of ``SNAPSHOT_BATCHES`` slots. When all are full they
+    are merged into a new table of units, which takes the place of the last but one, and the slots are
+    written over in turn. So replaced rows don't pile up, and after a stop at any point either the old
+    table or the new one is whole. Nothing is kept in memory between batches. A read that overlaps a
+    merge can miss files just written over, and must then be repeated. A feed that has run keeps its
+    number of slots.
+    """
+    sink = f"{work_dir}/unit_state"
+    schema = _unit_states(spark.createDataFrame([], stream.schema)).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        _unit_states(batch).write.mode("overwrite").parquet(f"{sink}/changes/slot={batch_id % SNAPSHOT_BATCHES}")
+        if (batch_id + 1) % SNAPSHOT_BATCHES == 0 and _last_snapshot(own, sink) < batch_id:
+            _stored_states(own, sink, schema).write.mode("overwrite").parquet(_unit_table(sink, batch_id))
+            own.createDataFrame([(batch_id,)], "until long").write.mode("append").parquet(f"{sink}_snapshots/whole")
+
+    _run(stream, f"{work_dir}/checkpoint/unit_state", "append", write)
+    return _stored_states(spark, sink, schema).select(
+        "unit_id", material_key(F.col("state.matname")).alias("material_name"),
+        F.col("state.location_code").alias("location"), "state.status", "state.breakcase", "state.exported_at")

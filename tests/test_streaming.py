@@ -1,8 +1,10 @@
 """Streams: final results equal the batch reports, and a restart neither loses nor repeats rows."""
 
 import contextlib
+import datetime as dt
 import io
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -63,3 +65,27 @@ def test_state_survives_restarts_and_reads_one_snapshot(spark, scratch_dir, monk
     with contextlib.redirect_stdout(plan):
         state.explain()
     assert "(batch_id" in plan.getvalue() and "> 5)" in plan.getvalue().split("PartitionFilters")[1]
+
+
+def test_unit_states_take_the_newest_row_and_drop_replaced_ones(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(live, "SNAPSHOT_BATCHES", 3)
+    rng = random.Random(5)
+    schema = "inventoryid string, matname string, location_code string, status string, breakcase string, exported_at timestamp_ntz"
+    feed, seen, expected = f"{scratch_dir}/feed", [], {}
+    for day in range(11):
+        rows = [(rng.choice(["u1", "u2", "u3", "u4", None]), rng.choice(["Taq", "dNTP", None]), rng.choice("ABC"), "Released", None,
+                 rng.choice([None, dt.datetime(2025, 6, rng.randint(1, 30))])) for _ in range(6)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        seen += rows
+        if day in (1, 6, 10):  # stopped and resumed in between
+            stream = live.read_export_stream(spark, feed, spark.createDataFrame([], schema).schema, 1)
+            state = live.stream_unit_state(spark, stream, f"{scratch_dir}/work")
+            for unit in {r[0] for r in seen if r[0]}:
+                newest = max((r for r in seen if r[0] == unit), key=lambda r: (r[5] or dt.datetime.min, r[1] or "", r[2]))
+                expected[unit] = (newest[1] and newest[1].lower(), *newest[2:])
+            assert {r.unit_id: tuple(r)[1:] for r in state.collect()} == expected
+    stored = spark.read.parquet(f"{scratch_dir}/work/unit_state/changes")
+    assert stored.select("slot").distinct().count() <= 3
+    for table in (0, 1):
+        units = spark.read.parquet(f"{scratch_dir}/work/unit_state/table_{table}")
+        assert units.count() == units.select("unit_id").distinct().count() > 0
