@@ -57,26 +57,12 @@ def linked_labels(links: DataFrame) -> DataFrame:
 def group_clusters(groups: DataFrame, membership: DataFrame) -> DataFrame:
     """Clusters of groups linked, directly or through chains, by shared materials.
 
-    Connected components by min-label propagation on the group-material graph: every group
-    starts labelled with its own name; each round a material takes the smallest label of its
-    groups and a group the smallest label of its materials, until no label changes. Labels only
-    ever get smaller, so this ends, after as many rounds as the longest chain is long. Each
-    round's labels are checkpointed to keep the plan short. ``cluster`` is the smallest group
-    name in the cluster.
+    ``cluster`` is the smallest group name in the cluster. A group without members is its own.
     """
-    labels = groups.select("group_name", F.col("group_name").alias("label"))
-    while True:
-        material_label = (membership.join(labels, "group_name")
-                          .groupBy("material_name").agg(F.min("label").alias("m_label")))
-        proposed = (membership.join(material_label, "material_name")
-                    .groupBy("group_name").agg(F.min("m_label").alias("proposed")))
-        updated = (labels.join(proposed, "group_name", "left")
-                   .select("group_name", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label"), (F.col("proposed") < F.col("label")).alias("_moved"))
-                   .checkpoint(eager=True))
-        labels = updated.select("group_name", "label")
-        if updated.where(F.col("_moved")).isEmpty():
-            break
+    membership = stored(membership, "membership")
+    reached = linked_labels(membership.select(F.col("group_name").alias("item"), F.col("material_name").alias("link")))
+    labels = (groups.join(reached.withColumnRenamed("item", "group_name"), "group_name", "left")
+              .select("group_name", F.coalesce("label", "group_name").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     members = (membership.join(labels, "group_name").groupBy("label")
                .agg(F.count_distinct("material_name").alias("cluster_members")))
