@@ -5,9 +5,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from larder.operators import matching
 from larder.operators.changes import repaired_export, stock_changes
 from larder.operators.matching import misspelt_names
 from larder.plans import jobs
+from larder.session import stored
 
 HEADERS = "MatName string, inventoryid string, location_code string, status string, breakcase string"
 
@@ -89,3 +91,18 @@ def test_audit_from_and_to_spreadsheet_text(spark, scratch_dir):
     written = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", "ISO-8859-1")
                .option("ignoreLeadingWhiteSpace", False).csv(f"{scratch_dir}/out/group_detail"))
     assert written.where(F.col("inventory_id") == 1).first()["Cat. note"] == ' two\nlines, "quoted"'
+
+
+def test_keys_of_names_are_shuffled_and_never_broadcast(spark, monkeypatch):
+    # A few names have many keys, which no size estimate shows: broadcast, they would fill the driver.
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return df
+
+    monkeypatch.setattr(matching, "stored", lambda df, purpose: stored(planned(df), purpose))
+    names = [spark.createDataFrame([(n,)], "material_name string") for n in ("loading dye 5x", "loadign dye 5x")]
+    assert planned(misspelt_names(*names)).count() == 1
+    keyed = [plan for plan in plans if "Generate" in plan]
+    assert keyed and not any("Broadcast" in plan for plan in keyed)
