@@ -59,6 +59,15 @@ def test_random_strings_are_found_and_text_left_alone(spark):
     assert [[s.kind for s in r.found] for r in found if r.doc_id is None] == [["assign"]]
 
 
+def test_all_of_a_text_counts_as_ordinary(spark):
+    # One long text shows how ordinary text scores as well as many short ones do.
+    rng = random.Random(6)
+    key = [_key(rng, 40) for _ in range(30)]
+    rows = [(0, _prose(rng, 20_000)), *((k + 1, f"use {key[k]} for it") for k in range(30))]
+    found = secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("size(found) > 0").collect()
+    assert len(found) >= 27 and 0 not in {r.doc_id for r in found}
+
+
 def test_short_strings_need_more_evidence(spark):
     # Scores of 100 strings of each length, in 10 steps; ordinary text reaches high scores when short.
     tested = [(None, None, n, s) for n in (16, 64) for s in range(0, 200, 2)]
