@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from larder.functions import expired_flag, is_valid_date_text, order_now, parse_date_text
+from larder.functions import DATE_FORMS, expired_flag, is_valid_date_text, order_now, parse_date_text
+from larder.operators.quality import date_validation
 
 CASES = [
     ("2024-03-05", dt.datetime(2024, 3, 5)),
@@ -43,3 +44,12 @@ def test_order_now_ignores_missing_and_nan_minimums(spark):
                                "n bigint, m double")
     assert [r[0] for r in df.select(order_now(F.col("n"), F.col("m"))).collect()] == [
         True, False, False, False, True]
+
+
+def test_each_layout_is_tried_once_per_date(spark):
+    # Were the patterns nested in each other's conditions, a date would be matched hundreds of times.
+    export = spark.createDataFrame([("1", "2024-03-05", "junk")], "inventoryid string, receive_date string, expire_date string")
+    checked = date_validation(export)
+    assert [r.value for r in checked.collect()] == ["junk"]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("RLIKE") <= 2 * len(DATE_FORMS)
