@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import canonical
 from larder import Audit
 from larder.plans import runs
+from larder.plans.sinks import read_report, report_path
 from larder.sources.readers import read_inputs
 
 
@@ -80,3 +81,15 @@ def test_bad_dates_stop_the_run(spark, data_root, scratch_dir):
     else:
         raise AssertionError("the run accepted unparsable dates")
     assert not os.path.exists(os.path.join(scratch_dir, "group_detail"))
+
+
+def test_a_run_lists_the_units_of_groups_once(spark, data_root, scratch_dir, monkeypatch):
+    audit, listed = _audit(spark, data_root), []
+    expected = {name: canonical(df.collect()) for name, df in (("group_expired", audit.expired()), ("group_untested", audit.untested()))}
+    once = Audit._listed
+    monkeypatch.setattr(Audit, "_listed", lambda self, *keep: listed.append(keep) or once(self, *keep))
+    runs.group_reports_run(audit, scratch_dir)
+    assert len(listed) == 1
+    for name, rows in expected.items():
+        stored = read_report(spark, report_path(scratch_dir, name, "2025-07-01"), audit.expired().schema)
+        assert canonical(stored.select(*audit.expired().columns).collect()) == rows
