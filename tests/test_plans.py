@@ -82,3 +82,31 @@ def test_units_are_sorted_once_and_hot_materials_split(spark):
     assert "skew=true" in plan
     final = plan.split("Initial Plan")[0]
     assert "location" not in "".join(line for line in final.splitlines() if " Sort [" in line)
+
+
+def test_numbering_a_list_shuffles_its_rows_once(spark, data_root):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    try:
+        spark.conf.set(threshold, "-1")
+        plan = _plan(audit.detail())
+    finally:
+        spark.conf.unset(threshold)
+    assert "rangepartitioning(group_name" in plan and "SortMergeJoin [group_name" not in plan
+
+
+def test_expiring_units_are_parsed_once(spark, data_root):
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    assert "stock_export" not in _plan(audit.expiring_soon_by_group())
+
+
+def test_samples_and_copies_need_no_shuffle_of_whole_rows(spark, data_root):
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    assert "keys=[_fp" not in _plan(audit.duplicate_unit_rows())
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(audit.stock_take_sample())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the groups' sizes, a row each, are joined to each other by shuffle.
+    assert all("LeftOuter" in line for line in plan.splitlines() if "SortMergeJoin [group_name" in line)
