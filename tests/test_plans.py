@@ -110,3 +110,11 @@ def test_samples_and_copies_need_no_shuffle_of_whole_rows(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Only the groups' sizes, a row each, are joined to each other by shuffle.
     assert all("LeftOuter" in line for line in plan.splitlines() if "SortMergeJoin [group_name" in line)
+
+
+def test_units_are_not_sorted_to_learn_their_quantity(spark, data_root, monkeypatch):
+    # As over an export with too many materials to send their counts to every task.
+    monkeypatch.setattr("larder.session.SMALL_LOOKUP_ROWS", 0)
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    plan = _plan(audit.units)
+    assert "ShuffledHashJoin [material_name" in plan and "SortMergeJoin" not in plan
