@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import every, material_key, quoted, with_timestamps
 from larder.operators.quality import lower_headers
-from larder.session import stored
+from larder.session import stored, stored_lookup
 from larder.sources.ingest import DATE_COLUMNS
 
 # What a unit's state consists of, by export header.
@@ -87,14 +87,17 @@ def repaired_export(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = trimmed.where("_reason is null").drop("_reason")
     for column in SPELT:
         name = headers[column]
-        rarer = stored(rarer_spellings(trimmed.where("_reason is null").select(F.col(quoted(name)).alias("value"))),
-                       "rarer-spellings").select(F.col("value").alias("_value"), F.col("spelling").alias("_spelling"))
+        rarer = stored_lookup(rarer_spellings(trimmed.where("_reason is null").select(F.col(quoted(name)).alias("value"))),
+                              "rarer-spellings").select(F.col("value").alias("_value"), F.col("spelling").alias("_spelling"))
         rows = rows.join(rarer, F.col(quoted(name)) == F.col("_value"), "left").select(
             *[F.coalesce("_spelling", F.col(quoted(c))).alias(c) if c == name else F.col(quoted(c)) for c in raw.columns])
     status, flag = (F.col(quoted(headers[c])) for c in ("status", "breakcase"))
     known = {headers["status"]: F.when(F.lower(status) == "released", "Released").otherwise(status),
              headers["breakcase"]: F.when(F.lower(flag).isin("y", "yes"), "Y").when(F.lower(flag).isin("n", "no"), "N").otherwise(flag)}
-    repaired = rows.select(*[known[c].alias(c) if c in known else F.col(quoted(c)) for c in raw.columns]).distinct()
+    repaired = rows.select(*[known[c].alias(c) if c in known else F.col(quoted(c)) for c in raw.columns])
+    # Spread by their whole content first: otherwise each task would gather the distinct rows of all it has read,
+    # and one task those of the most frequent material.
+    repaired = repaired.repartition(*every(repaired)).distinct()
     aside = trimmed.where("_reason is not null").select(*every(trimmed, "_reason"), F.col("_reason").alias("reason"))
     return repaired, aside
 

@@ -106,3 +106,16 @@ def test_keys_of_names_are_shuffled_and_never_broadcast(spark, monkeypatch):
     assert planned(misspelt_names(*names)).count() == 1
     keyed = [plan for plan in plans if "Generate" in plan]
     assert keyed and not any("Broadcast" in plan for plan in keyed)
+
+
+def test_repair_spreads_rows_before_it_merges_repeated_ones(spark, monkeypatch):
+    # As over an export with too many rare spellings to send to every task.
+    monkeypatch.setattr("larder.session.SMALL_LOOKUP_ROWS", 0)
+    raw = spark.createDataFrame([("Taq", "1", "A", "Released", "Y", None, None)] * 3 + [("TAQ", "2", "a", None, None, None, None)],
+                                HEADERS + ", receive_date string, expire_date string")
+    repaired, _ = repaired_export(raw)
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    last = plan.index("Exchange")
+    assert "REPARTITION_BY_COL" in plan[last:].splitlines()[0] and plan[:last].count("HashAggregate") == 2
+    assert {tuple(r)[:3] for r in repaired.collect()} == {("Taq", "1", "A"), ("Taq", "2", "A")} and repaired.count() == 2
