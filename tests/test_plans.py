@@ -118,3 +118,11 @@ def test_units_are_not_sorted_to_learn_their_quantity(spark, data_root, monkeypa
     audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
     plan = _plan(audit.units)
     assert "ShuffledHashJoin [material_name" in plan and "SortMergeJoin" not in plan
+
+
+def test_listed_units_meet_their_material_once(spark, data_root, monkeypatch):
+    # The join that brings the groups brings the quantity too; before, all units were shuffled for it first.
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    expected = audit.units.join(audit.membership, "material_name").agg(F.sum("current_quantity")).first()
+    monkeypatch.setattr("larder.plans.audit.with_current_quantity", None)
+    assert audit.detail().agg(F.sum("current_quantity")).first() == expected
