@@ -76,10 +76,11 @@ def test_units_are_sorted_once_and_hot_materials_split(spark):
         detail = Audit(units, sheet, minimum, "2025-07-01").detail()
         assert len(detail.collect()) == 2 * 45_000 + 2 * 120
         plan = _plan(detail)
+        hot = [r["count"] for r in detail.where("material_name = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
     finally:
         for k in settings:
             spark.conf.unset(k)
-    assert "skew=true" in plan
+    assert sum(hot) == 90_000 and max(hot) < 90_000 / 2
     final = plan.split("Initial Plan")[0]
     assert "location" not in "".join(line for line in final.splitlines() if " Sort [" in line)
 
@@ -92,7 +93,8 @@ def test_numbering_a_list_shuffles_its_rows_once(spark, data_root):
         plan = _plan(audit.detail())
     finally:
         spark.conf.unset(threshold)
-    assert "rangepartitioning(group_name" in plan and "SortMergeJoin [group_name" not in plan
+    assert plan.count("rangepartitioning(") == 1 and "rangepartitioning(_part" in plan
+    assert "SortMergeJoin [group_name" not in plan
 
 
 def test_expiring_units_are_parsed_once(spark, data_root):
@@ -126,3 +128,11 @@ def test_listed_units_meet_their_material_once(spark, data_root, monkeypatch):
     expected = audit.units.join(audit.membership, "material_name").agg(F.sum("current_quantity")).first()
     monkeypatch.setattr("larder.plans.audit.with_current_quantity", None)
     assert audit.detail().agg(F.sum("current_quantity")).first() == expected
+
+
+def test_units_stay_with_their_piece_to_meet_their_groups(spark, data_root, monkeypatch):
+    # As over an export with too many materials to send their groups to every task.
+    monkeypatch.setattr("larder.session.SMALL_LOOKUP_ROWS", 0)
+    audit = Audit.from_folder(spark, os.path.join(data_root, "sf0.001"), "2025-07-01")
+    for listed in (audit.detail(), audit.untested()):
+        assert "hashpartitioning(material_name" not in _plan(listed)
