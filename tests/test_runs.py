@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from helpers import canonical
 from larder import Audit
+from larder.operators import ordering
+from larder.plans import audit as audit_module
 from larder.plans import runs
 from larder.plans.sinks import read_report, report_path
 from larder.sources.readers import read_inputs
@@ -93,3 +95,12 @@ def test_a_run_lists_the_units_of_groups_once(spark, data_root, scratch_dir, mon
     for name, rows in expected.items():
         stored = read_report(spark, report_path(scratch_dir, name, "2025-07-01"), audit.expired().schema)
         assert canonical(stored.select(*audit.expired().columns).collect()) == rows
+
+
+def test_units_are_stored_once_in_listing_order(spark, data_root, scratch_dir, monkeypatch):
+    audit, written = _audit(spark, data_root), []
+    once = ordering.stored
+    for module in (ordering, audit_module):
+        monkeypatch.setattr(module, "stored", lambda df, purpose: written.append((purpose, len(df.columns))) or once(df, purpose))
+    runs.group_reports_run(audit, scratch_dir)
+    assert written == [("sorted", len(audit.units_flagged.columns) + 2)]
