@@ -11,7 +11,7 @@ from larder import Audit
 from larder.operators import ordering
 from larder.plans import audit as audit_module
 from larder.plans import runs
-from larder.plans.sinks import read_report, report_path
+from larder.plans.sinks import read_report, report_path, write_report
 from larder.sources.readers import read_inputs
 
 
@@ -104,3 +104,12 @@ def test_units_are_stored_once_in_listing_order(spark, data_root, scratch_dir, m
         monkeypatch.setattr(module, "stored", lambda df, purpose: written.append((purpose, len(df.columns))) or once(df, purpose))
     runs.group_reports_run(audit, scratch_dir)
     assert written == [("sorted", len(audit.units_flagged.columns) + 2)]
+
+
+def test_csv_dates_have_no_empty_fraction(spark, scratch_dir):
+    times = [dt.datetime(2025, 6, 30, 22), dt.datetime(2025, 6, 30, 22, 0, 1, 500000), dt.datetime(1999, 1, 2, 3, 4, 5, 7), None]
+    df = spark.createDataFrame([("a", t) for t in times], "name string, at timestamp_ntz").coalesce(1)
+    path = write_report(df, scratch_dir, "times", "2025-07-01", "csv")
+    lines = open(glob.glob(f"{path}/*.csv")[0], encoding="latin-1").read().splitlines()
+    assert lines == ["name,at", "a,2025-06-30 22:00:00", "a,2025-06-30 22:00:01.5", "a,1999-01-02 03:04:05.000007", "a,"]
+    assert [r["at"] for r in read_report(spark, path, df.schema, "csv").collect()] == times
